@@ -118,8 +118,10 @@ def freshness(rows: DataFrame, payroll: DataFrame, as_of: dt.date = DEFAULT_AS_O
     feeds = F.explode(F.array(
         F.struct(F.lit("production_date").alias("feed"), F.col("production_date").alias("latest"),
                  F.lit(9).alias("limit_days"), F.lit(None).cast("bigint").alias("periods")),
-        F.struct(F.lit("production_week"), F.col("production_week"), F.lit(9 + 4), F.lit(None).cast("bigint")),
-        F.struct(F.lit("payroll"), F.col("payroll"), F.lit(21), F.col("_periods")),
+        F.struct(F.lit("production_week").alias("feed"), F.col("production_week").alias("latest"),
+                 F.lit(13).alias("limit_days"), F.lit(None).cast("bigint").alias("periods")),
+        F.struct(F.lit("payroll").alias("feed"), F.col("payroll").alias("latest"), F.lit(21).alias("limit_days"),
+                 F.col("_periods").alias("periods")),
     ))
     out = j.select("site", feeds.alias("f")).select("site", "f.*")
     age = F.datediff(F.lit(as_of), F.col("latest"))
@@ -187,9 +189,13 @@ def value_rules(rows: DataFrame) -> DataFrame:
     rules = F.array(
         F.struct(F.lit("output_over_50000").alias("rule"), (F.col("actual_output") > 50000).alias("broken"),
                  F.col("actual_output").alias("value")),
-        F.struct(F.lit("machine_hours_over_24"), F.col("machine_hours") > 24, F.col("machine_hours")),
-        F.struct(F.lit("man_hours_per_person_over_16"), per_person > 16, per_person),
-        F.struct(F.lit("rate_over_5000"), (F.col("machine_hours") >= 2) & (rate > 5000), rate),
+        F.struct(F.lit("machine_hours_over_24").alias("rule"), (F.col("machine_hours") > 24).alias("broken"),
+                 F.col("machine_hours").alias("value")),
+        F.struct(F.lit("man_hours_per_person_over_16").alias("rule"), (per_person > 16).alias("broken"),
+                 per_person.alias("value")),
+        F.struct(F.lit("rate_over_5000").alias("rule"),
+                 F.coalesce((F.col("machine_hours") >= 2) & (rate > 5000), F.lit(False)).alias("broken"),
+                 rate.alias("value")),
     )
     return (rows.select("entry_id", "site", F.explode(F.filter(rules, lambda r: r["broken"])).alias("r"))
             .select("entry_id", "site", F.col("r.rule").alias("rule"), F.col("r.value").alias("value")))

@@ -162,7 +162,7 @@ def blank_signatures(rows: DataFrame, weeks: int = 12, top: int = 10) -> DataFra
 OPERATOR_PROFILES_SQL = f"""
 WITH {CURRENT_ROWS_SQL},
 m AS (SELECT site, machine_name, man_hours, unnest(list_filter(list_transform(string_split(coalesce(operator, ''), ','),
-        x -> regexp_replace(x, '^\\s+|\\s+$', '', 'g')), x -> x <> '')) AS crew_name FROM curd)
+        lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')) AS crew_name FROM curd)
 SELECT site, crew_name, list_sort(list_distinct(list(machine_name))) AS machines, sum(man_hours) AS man_hours
 FROM m GROUP BY site, crew_name
 """

@@ -249,7 +249,7 @@ SELECT site, CAST(sum(n - 1) AS BIGINT) AS extra_copies, count(*) AS groups FROM
 VALUE_RULES_SQL = f"""
 WITH {CURRENT_ROWS_SQL},
 c AS (SELECT *, len(list_filter(list_transform(string_split(coalesce(operator, ''), ','),
-                 x -> regexp_replace(x, '^\\s+|\\s+$', '', 'g')), x -> x <> '')) AS crew FROM curd)
+                 lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')) AS crew FROM curd)
 SELECT entry_id, site, 'output_over_50000' AS rule, actual_output AS value FROM c WHERE actual_output > 50000
 UNION ALL SELECT entry_id, site, 'machine_hours_over_24', machine_hours FROM c WHERE machine_hours > 24
 UNION ALL SELECT entry_id, site, 'man_hours_per_person_over_16', man_hours / greatest(crew, 1) FROM c

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +13,12 @@ DEFAULT_BROADCAST_ROWS = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it provably has at most ``max_rows`` rows.
 
-    The small side is persisted and counted once (a short job over an already
-    reduced table); beyond the bound it is returned unhinted, and the join
-    falls back to a shuffle join that adaptive execution may still split for
-    skew or convert at runtime.
+    The check is a short job that stops after ``max_rows + 1`` rows of the
+    (already reduced) small side. Beyond the bound the side is returned
+    unhinted and the join falls back to a shuffle join, which adaptive
+    execution may still split for skew or convert at runtime.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
+    n = df.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(cached)
-    return cached
+        return F.broadcast(df)
+    return df

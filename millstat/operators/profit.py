@@ -65,7 +65,8 @@ def profit_scenarios(base: DataFrame, machines: DataFrame, uplift: DataFrame | N
     options = [F.struct(F.lit("preset").alias("scenario"), F.col("sale_price").alias("_sale"),
                         F.col("buy_price").alias("_buy"), F.col("overhead_per_lb").alias("_over"))]
     for name, sale, buy, over in scenarios or []:
-        options.append(F.struct(F.lit(name), F.lit(float(sale)), F.lit(float(buy)), F.lit(float(over))))
+        options.append(F.struct(F.lit(name).alias("scenario"), F.lit(float(sale)).alias("_sale"),
+                                F.lit(float(buy)).alias("_buy"), F.lit(float(over)).alias("_over")))
     rows = rows.select("*", F.inline(F.array(*options)))
     u = _uplift_by_site(uplift)
     if u is not None:

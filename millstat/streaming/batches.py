@@ -37,7 +37,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
     """All rows written by the batches of a job (empty when none has run)."""
     try:
-        return spark.read.schema(schema).parquet(table_dir)
+        return spark.read.schema(schema).parquet(table_dir).drop("batch_id")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)

@@ -86,3 +86,45 @@ def test_report_routing_matches_batch_without_age_limit(spark, small_dir, tmp_pa
     got = jobs.routing_state(spark, str(out))
     want = ingest.report_intake(Tables(spark, small_dir).report_attachments, days_back=None)
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+
+
+def _land(spark, df, landing, name):
+    staging = os.path.join(os.path.dirname(landing), "staging-" + name)
+    df.coalesce(1).write.parquet(staging)
+    part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+    os.replace(os.path.join(staging, part), os.path.join(landing, name))
+
+
+def test_incremental_refresh_replaces_slices_and_respects_gate(spark, tmp_path):
+    import datetime as dt
+
+    from millstat.operators import production
+    from millstat.sources.tables import SCHEMAS
+    from tests.builders import entries, lookup
+
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    landing.mkdir()
+    rules = lookup(spark)
+    pay = spark.createDataFrame([], SCHEMAS["payroll_rows"])
+    ros = spark.createDataFrame([], SCHEMAS["roster"])
+    first = entries(spark, [{"actual_output": 1000.0, "operator": "Ann"},
+                            {"shift": "2nd", "actual_output": 2000.0, "operator": "Bob"}])
+    _land(spark, first, str(landing), "d1.parquet")
+    jobs.run_incremental_refresh(spark, str(landing), rules, pay, ros, str(out))
+    assert sorted(r["actual_output"] for r in jobs.production_state(spark, str(out)).collect()) == [1000.0, 2000.0]
+
+    # A later file re-sends the 1st-shift slice with a corrected weight.
+    resent = entries(spark, [{"source_path": "reports/a-v2.xlsx", "delivered_at": dt.datetime(2026, 5, 1),
+                              "actual_output": 2500.0, "operator": "Ann"}]).withColumn("entry_id", F.lit(100).cast("long"))
+    _land(spark, resent, str(landing), "d2.parquet")
+    jobs.run_incremental_refresh(spark, str(landing), rules, pay, ros, str(out))
+    assert sorted(r["actual_output"] for r in jobs.production_state(spark, str(out)).collect()) == [2000.0, 2500.0]
+
+    # A delivery that would publish five unmapped products is blocked: the table stays as it was.
+    bad = entries(spark, [{"source_path": "reports/a-v3.xlsx", "delivered_at": dt.datetime(2026, 6, 1),
+                           "output_product": "Mystery", "operator": f"op{i}"} for i in range(5)])
+    bad = bad.withColumn("entry_id", F.col("entry_id") + 200)
+    _land(spark, bad, str(landing), "d3.parquet")
+    jobs.run_incremental_refresh(spark, str(landing), rules, pay, ros, str(out))
+    assert sorted(r["actual_output"] for r in jobs.production_state(spark, str(out)).collect()) == [2000.0, 2500.0]
+    assert production is not None

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
-from millstat.functions.joins import bounded_broadcast
 
 SLICE_KEYS = ["site", "line", "week_start", "shift"]
 MEASURES = ["actual_input", "actual_output", "machine_hours", "man_hours"]
@@ -32,12 +31,12 @@ def latest_deliveries(entries: DataFrame) -> DataFrame:
 def current_entries(entries: DataFrame) -> DataFrame:
     """Rows of the latest delivery of each slice (a semi join to the per-slice winners).
 
-    The winners table has one row per slice, so it is broadcast when its count
-    is within bound and the row table is never shuffled; otherwise the semi
-    join shuffles, with adaptive skew splitting for oversized slices.
+    The winners table has one row per slice and grows with the deliveries, so
+    it carries no broadcast hint: adaptive execution broadcasts it at runtime
+    when it turns out small, and otherwise runs a shuffle join whose skewed
+    partitions (an oversized slice) it splits.
     """
-    latest = bounded_broadcast(latest_deliveries(entries))
-    return entries.join(latest, SLICE_KEYS + ["source_path"], "left_semi")
+    return entries.join(latest_deliveries(entries), SLICE_KEYS + ["source_path"], "left_semi")
 
 
 def with_run_date(df: DataFrame) -> DataFrame:

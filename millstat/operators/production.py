@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
-from millstat.functions.joins import bounded_broadcast
 from millstat.operators import current as cur
 from millstat.operators import daily, quality, roster as ros
 
@@ -81,7 +80,7 @@ def production_table(entries: DataFrame, lookup: DataFrame, with_entry_id: bool
 def rejected_rows(entries: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every delivered row the production table leaves out, with the first reason that applies."""
     latest = cur.latest_deliveries(entries).withColumn("_current", F.lit(True))
-    marked = entries.join(bounded_broadcast(latest), cur.SLICE_KEYS + ["source_path"], "left")
+    marked = entries.join(latest, cur.SLICE_KEYS + ["source_path"], "left")
     reason = (F.when(F.col("_current").isNull(), "superseded").when(is_template(), "template")
               .when(is_empty(), "empty"))
     marked = marked.withColumn("reason", reason)
@@ -122,25 +121,32 @@ VALIDATION_METRICS = ["total_rows", "unmapped_products", "blank_operator_rows",
 
 def validation_counts(rows: DataFrame, raw_rows: DataFrame, lookup: DataFrame, roster: DataFrame,
                       as_of: dt.date = quality.DEFAULT_AS_OF) -> DataFrame:
-    """Nine counters per site; a counter with no findings is 0."""
+    """Nine counters per site; a counter with no findings is 0.
+
+    The five row-level counters come from one aggregate over the current rows;
+    duplicates, anomalies and unmatched names each need their own grouping.
+    """
+    tagged = quality.with_product_category(rows, lookup)
+    broken = F.size(F.filter(quality.rule_checks(), lambda r: r["broken"]))
+    per_row = tagged.groupBy("site").agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col("product").isNotNull() & F.col("category").isNull()).alias("unmapped_products"),
+        F.count_if(quality.blank_operator()).alias("blank_operator_rows"),
+        F.sum(broken).alias("value_rule_findings"),
+        F.count_if(quality.weekday_mismatch()).alias("weekday_mismatches"))
+    names = ["total_rows", "unmapped_products", "blank_operator_rows", "value_rule_findings", "weekday_mismatches"]
+    found = per_row.select("site", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("metric"), F.col(n).cast("bigint").alias("value")) for n in names])))
+
     def metric(df: DataFrame, name: str, value) -> DataFrame:
-        return df.groupBy("site").agg(value.cast("bigint").alias("value")).withColumn("metric", F.lit(name))
+        return df.groupBy("site").agg(F.lit(name).alias("metric"), value.cast("bigint").alias("value"))
 
     unmatched = ros.unmatched_operators(rows, roster, as_of=as_of)
-    parts = [
-        metric(rows, "total_rows", F.count("*")),
-        metric(quality.unmapped_products(rows, lookup), "unmapped_products", F.sum("rows")),
-        metric(quality.missing_operators(rows), "blank_operator_rows", F.sum("rows")),
-        metric(quality.duplicate_audit(raw_rows), "duplicate_rows", F.sum("extra_copies")),
-        metric(quality.value_rules(rows), "value_rule_findings", F.count("*")),
-        metric(quality.output_anomalies(rows), "output_anomalies", F.count("*")),
-        metric(unmatched, "unmatched_operators", F.count("*")),
-        metric(unmatched, "active_unmatched_operators", F.count_if(F.col("active"))),
-        metric(quality.weekday_mismatches(rows), "weekday_mismatches", F.sum("rows")),
-    ]
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
+    for part in [metric(quality.duplicate_audit(raw_rows), "duplicate_rows", F.sum("extra_copies")),
+                 metric(quality.output_anomalies(rows), "output_anomalies", F.count("*")),
+                 metric(unmatched, "unmatched_operators", F.count("*")),
+                 metric(unmatched, "active_unmatched_operators", F.count_if(F.col("active")))]:
+        found = found.unionByName(part)
     grid = rows.select("site").distinct().select(
         "site", F.explode(F.array(*[F.lit(m) for m in VALIDATION_METRICS])).alias("metric"))
     return (grid.join(found, ["site", "metric"], "left")
@@ -162,13 +168,16 @@ def publish_gate(rows: DataFrame, raw_rows: DataFrame, lookup: DataFrame, payrol
                  sites: DataFrame, as_of: dt.date = quality.DEFAULT_AS_OF, unmapped_limit: int = 5,
                  mismatch_days: int = 30) -> DataFrame:
     """Per site: blocked flag and sorted blocking reasons for publishing the candidate tables."""
-    unmapped = (quality.unmapped_products(rows, lookup).groupBy("site").agg(F.sum("rows").alias("_n"))
-                .filter(F.col("_n") >= unmapped_limit).select("site", F.lit("unmapped_products").alias("reason")))
+    recent_cut = F.date_sub(F.lit(as_of), mismatch_days)
+    per_row = (quality.with_product_category(rows, lookup).groupBy("site").agg(
+        F.count_if(F.col("product").isNotNull() & F.col("category").isNull()).alias("_unmapped"),
+        F.count_if(quality.weekday_mismatch() & (F.col("sheet_date") >= recent_cut)).alias("_wd")))
+    unmapped = per_row.filter(F.col("_unmapped") >= unmapped_limit).select(
+        "site", F.lit("unmapped_products").alias("reason"))
+    wd = per_row.filter(F.col("_wd") > 0).select("site", F.lit("weekday_mismatch").alias("reason"))
     dups = quality.duplicate_groups(raw_rows).select("site").distinct().withColumn("reason", F.lit("duplicates"))
     unr = ros.unrostered_employees(payroll, roster).select("site").distinct().withColumn(
         "reason", F.lit("unrostered"))
-    recent = rows.filter(F.col("sheet_date") >= F.date_sub(F.lit(as_of), mismatch_days))
-    wd = quality.weekday_mismatches(recent).select("site").distinct().withColumn("reason", F.lit("weekday_mismatch"))
     reasons = unmapped.unionByName(dups).unionByName(unr).unionByName(wd)
     per = reasons.groupBy("site").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
     out = sites.select("site").distinct().join(per, "site", "left")

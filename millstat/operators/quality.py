@@ -101,7 +101,7 @@ def missing_operators(rows: DataFrame) -> DataFrame:
 
 
 def weekday_mismatches(rows: DataFrame) -> DataFrame:
-    bad = rows.filter(F.col("sheet_date").isNotNull() & (C.weekday_label("sheet_date") != F.col("sheet")))
+    bad = rows.filter(weekday_mismatch())
     return bad.groupBy("site", "sheet_date", "sheet").agg(F.count("*").alias("rows"),
                                                           F.sum("actual_output").alias("output"))
 
@@ -181,12 +181,12 @@ def duplicate_audit(raw_rows: DataFrame) -> DataFrame:
                  F.count("*").alias("groups")))
 
 
-def value_rules(rows: DataFrame) -> DataFrame:
-    """One finding per row and broken plausibility rule, from one scan."""
+def rule_checks() -> F.Column:
+    """The plausibility rules of a row as an array of (rule, broken, value) structs."""
     crew = F.size(C.crew_names("operator"))
     rate = F.when(F.col("machine_hours") > 0, F.col("actual_output") / F.col("machine_hours"))
     per_person = F.col("man_hours") / F.greatest(crew, F.lit(1))
-    rules = F.array(
+    return F.array(
         F.struct(F.lit("output_over_50000").alias("rule"), (F.col("actual_output") > 50000).alias("broken"),
                  F.col("actual_output").alias("value")),
         F.struct(F.lit("machine_hours_over_24").alias("rule"), (F.col("machine_hours") > 24).alias("broken"),
@@ -197,10 +197,18 @@ def value_rules(rows: DataFrame) -> DataFrame:
                  F.coalesce((F.col("machine_hours") >= 2) & (rate > 5000), F.lit(False)).alias("broken"),
                  rate.alias("value")),
     )
-    return (rows.select("entry_id", "site", F.explode(F.filter(rules, lambda r: r["broken"])).alias("r"))
+
+
+def value_rules(rows: DataFrame) -> DataFrame:
+    """One finding per row and broken plausibility rule, from one scan."""
+    return (rows.select("entry_id", "site", F.explode(F.filter(rule_checks(), lambda r: r["broken"])).alias("r"))
             .select("entry_id", "site", F.col("r.rule").alias("rule"), F.col("r.value").alias("value")))
 
 
+def weekday_mismatch():
+    return F.col("sheet_date").isNotNull() & (C.weekday_label("sheet_date") != F.col("sheet"))
+
+
 def completeness(rows: DataFrame, n_weeks: int = 4) -> DataFrame:
     weekly = rows.groupBy("site", "monday_week").agg(
         F.count("*").alias("rows"), F.count_distinct("machine_name").alias("machines"),

@@ -46,6 +46,21 @@ SCHEMAS = {
 }
 
 
+# Fact tables that grow with the data. A store written as one large file (or
+# one row group) reads as a single task, which would serialise every narrow
+# step before the first shuffle; such reads are spread over the cluster's
+# cores. Stores already split into many files are read as they are.
+FACT_TABLES = {"shift_entries", "sheet_rows", "report_attachments", "payroll_grid", "payroll_rows", "run_log"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an under-partitioned scan to the default parallelism (no-op otherwise)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -57,7 +72,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if schema is None:
         return df
     columns = [part.strip().split(" ")[0] for part in _split_top_level(schema)]
-    return df.select(*columns)
+    df = df.select(*columns)
+    return spread(df) if name in FACT_TABLES else df
 
 
 def _split_top_level(schema: str) -> list[str]:

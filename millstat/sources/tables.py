@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schemas of the tables the library reads.
 SCHEMAS = {
@@ -71,11 +72,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
-    columns = [part.strip().split(" ")[0] for part in _split_top_level(schema)]
-    df = df.select(*columns)
+    declared = [part.strip().split(" ", 1) for part in _split_top_level(schema)]
+    stored = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    # Columns are cast only where the stored type differs from the declared one
+    # (naive timestamps are read as TIMESTAMP in a UTC session), so filters on
+    # every other column still reach the Parquet scan as pushed predicates.
+    df = df.select(*[F.col(c) if stored.get(c) == _spark_type(t) else F.col(c).cast(t).alias(c)
+                     for c, t in declared])
     return spread(df) if name in FACT_TABLES else df
 
 
+def _spark_type(ddl: str) -> str:
+    """Declared DDL type in Spark's simple-string form (``ARRAY<STRING>`` -> ``array<string>``)."""
+    return ddl.strip().lower().replace(" ", "")
+
+
 def _split_top_level(schema: str) -> list[str]:
     parts, depth, cur = [], 0, []
     for ch in schema:

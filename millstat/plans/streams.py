@@ -33,8 +33,12 @@ def report_stream_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the production table from the stored deliveries as a stream; return the per-batch gate log.
+
+    The maintained table itself is ``jobs.production_state`` of the same output folder.
+    """
     t = Tables(spark, tables_dir)
     out = job_root(spark, "incremental_refresh")
     jobs.run_incremental_refresh(spark, tables_dir, t.product_lookup, t.payroll_rows, t.roster, out,
                                  glob="shift_entries.parquet")
-    return jobs.production_state(spark, out)
+    return jobs.refresh_log(spark, out)

@@ -19,6 +19,7 @@ from millstat.operators import current as cur
 from millstat.operators import ingest as ig
 from millstat.operators import production as prod
 from millstat.operators import quality as q
+from millstat.sources.sinks import read_or_empty, replace_partitions
 from millstat.sources.tables import SCHEMAS
 from millstat.streaming.batches import read_batches, run_available, stream_files, write_batch
 
@@ -115,41 +116,63 @@ def run_incremental_refresh(spark: SparkSession, landing: str, lookup: DataFrame
                             glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
     """Keep the production table current as deliveries arrive.
 
-    Per batch: store the delivered rows, rebuild the (week_start, shift)
-    partitions the batch touches from every stored delivery (later files
-    replace their slices), run the publish gate on that candidate, and
-    overwrite only those partitions of the published table for sites that
-    pass. Blocked sites keep their published rows and are logged.
+    Per batch: store the delivered rows under (week_start, shift, batch_id),
+    rebuild the (week_start, shift) partitions the batch touches from every
+    stored delivery of those partitions only (later files replace their
+    slices), run the publish gate on that candidate, and overwrite those
+    partitions of the published table for sites that pass. Blocked sites keep
+    their published rows. Every batch logs one row per site it touched.
     """
     stream = stream_files(spark, landing, SCHEMAS["shift_entries"], glob, max_files_per_trigger)
     entries_dir = os.path.join(out_dir, "entries")
     table_dir = os.path.join(out_dir, "production")
-    blocked_dir = os.path.join(out_dir, "blocked")
+    log_dir = os.path.join(out_dir, "log")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, entries_dir, batch_id)
-        touched = batch.select("week_start", "shift").distinct()
-        stored = read_batches(spark, entries_dir, SCHEMAS["shift_entries"]).drop("batch_id")
-        stored = stored.dropDuplicates(["entry_id"])
-        scope = stored.join(touched, ["week_start", "shift"], "left_semi")
-        candidate = prod.production_table(scope, lookup)
-        rows = cur.current_rows(scope)
-        raw = cur.with_run_date(cur.current_entries(scope))
-        gate = prod.publish_gate(rows, raw, lookup, payroll, roster, scope.select("site"), as_of=as_of)
-        blocked = gate.filter("blocked").select("site", "reasons")
-        write_batch(blocked.withColumn("batch_id_seen", F.lit(batch_id)), blocked_dir, batch_id)
-        published = read_batches(spark, table_dir, _production_schema(spark))
-        keep_old = (published.join(touched, ["week_start", "shift"], "left_semi")
-                    .join(blocked.select("site"), "site", "left_semi"))
-        new_rows = candidate.join(blocked.select("site"), "site", "left_anti")
-        # Cut lineage before overwriting partitions the candidate was read from.
-        merged = new_rows.unionByName(keep_old).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_start", "shift").parquet(table_dir))
+        # A replayed batch overwrites exactly the partitions it wrote before.
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("week_start", "shift", "batch_id")
+         .parquet(entries_dir))
+        # The touched partition keys are bounded by weeks x shifts, so they are
+        # listed on the driver and prune the stored deliveries at the scan.
+        touched = [(r["week_start"], r["shift"]) for r in batch.select("week_start", "shift").distinct().collect()]
+        if not touched:
+            return
+        weeks = sorted({w for w, _ in touched})
+        keys = spark.createDataFrame(touched, "week_start DATE, shift STRING")
+        stored = (spark.read.schema(SCHEMAS["shift_entries"] + ", batch_id INT").parquet(entries_dir)
+                  .filter(F.col("week_start").isin(weeks)).join(keys, ["week_start", "shift"], "left_semi")
+                  .drop("batch_id").dropDuplicates(["entry_id"]))
+        candidate = prod.production_table(stored, lookup)
+        rows = cur.current_rows(stored)
+        raw = cur.with_run_date(cur.current_entries(stored))
+        gate = prod.publish_gate(rows, raw, lookup, payroll, roster, stored.select("site"), as_of=as_of).checkpoint()
+        blocked = gate.filter("blocked").select("site")
+        replace_partitions(candidate, blocked, table_dir, ["week_start", "shift"])
+        counts = candidate.groupBy("site").agg(F.count("*").alias("candidate_rows"))
+        log = (gate.join(counts, "site", "left")
+               .select("site", "blocked", "reasons",
+                       F.coalesce("candidate_rows", F.lit(0)).cast("bigint").alias("candidate_rows"),
+                       F.when(F.col("blocked"), F.lit(0)).otherwise(F.coalesce("candidate_rows", F.lit(0)))
+                       .cast("bigint").alias("published_rows")))
+        write_batch(log, log_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(handle), os.path.join(out_dir, "_checkpoint"))
 
 
+REFRESH_LOG_SCHEMA = ("batch_id BIGINT, site STRING, blocked BOOLEAN, reasons ARRAY<STRING>, "
+                      "candidate_rows BIGINT, published_rows BIGINT")
+
+
+def refresh_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per micro-batch and site: gate decision, candidate rows and rows published.
+
+    Each batch's log lies in its own ``batch_id=<n>`` folder, read back as a column.
+    """
+    log = read_or_empty(spark, os.path.join(out_dir, "log"), REFRESH_LOG_SCHEMA)
+    return log.select("batch_id", "site", "blocked", "reasons", "candidate_rows", "published_rows")
+
+
 def _production_schema(spark: SparkSession) -> str:
     return ("site STRING, line STRING, run_date DATE, week_end DATE, machine_name STRING, input_item STRING, "
             "actual_input DOUBLE, output_product STRING, actual_output DOUBLE, machine_hours DOUBLE, "

@@ -128,3 +128,6 @@ def test_incremental_refresh_replaces_slices_and_respects_gate(spark, tmp_path):
     jobs.run_incremental_refresh(spark, str(landing), rules, pay, ros, str(out))
     assert sorted(r["actual_output"] for r in jobs.production_state(spark, str(out)).collect()) == [2000.0, 2500.0]
     assert production is not None
+    log = sorted((r["batch_id"], r["blocked"], r["published_rows"]) for r in jobs.refresh_log(spark, str(out)).collect())
+    assert [b for _, b, _ in log] == [False, False, True]
+    assert log[-1][2] == 0 and log[0][2] == 2

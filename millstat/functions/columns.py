@@ -67,15 +67,12 @@ def title_case(c) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
     ``initcap`` only capitalises after spaces, so ``mary-ann`` needs this form.
+    The lower-cased text is cut into alternating letter and non-letter runs by
+    one regular expression; upper-casing the first character of each run is a
+    no-op for the non-letter runs.
     """
-    chars = F.split(F.lower(col(c)), "")
-    cased = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~F.coalesce(F.element_at(chars, i).rlike(r"^\p{L}$"), F.lit(False)),
-            F.upper(ch),
-        ).otherwise(ch),
-    )
+    runs = F.regexp_extract_all(F.lower(col(c)), F.lit(r"(\p{L}+|[^\p{L}]+)"), 1)
+    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.substring(r, 2, 1 << 30)))
     return F.array_join(cased, "")
 
 

@@ -22,7 +22,10 @@ def crew_allocation(rows: DataFrame, labor_rate: float = LABOR_RATE) -> DataFram
     which only count rows with man hours.
     """
     names = F.transform(C.crew_names("operator"), lambda n: C.title_case(n))
-    df = rows.withColumn("_names", names).withColumn("crew", F.size("_names")).filter(F.col("crew") > 0)
+    # A crew has a name exactly when the text holds a character that is neither a
+    # comma nor white space; this one test drops blank crews before any parsing.
+    df = (rows.filter(F.col("operator").rlike(r"[^,\s]"))
+          .withColumn("_names", names).withColumn("crew", F.size("_names")))
     df = df.select("*", F.posexplode("_names").alias("_pos", "operator_name"))
     crew = F.col("crew")
     return df.select(
@@ -184,3 +187,46 @@ SELECT site, shift, blank_output, total_output, 100 * blank_output / total_outpu
             WHEN 100 * blank_output / total_output < 12 THEN 'amber' ELSE 'red' END AS band
 FROM g
 """
+
+# DuckDB form of the crew split: one row per (entry, name position) with the
+# source row's man hours kept for the operator rankings.
+CREW_ALLOCATION_BASE_SQL = f"""
+{CURRENT_ROWS_SQL},
+named AS (
+  SELECT *, list_filter(list_transform(string_split(coalesce(operator, ''), ','),
+                                       lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') AS names
+  FROM curd
+),
+exploded AS (SELECT *, unnest(generate_series(1, len(names))) AS position FROM named WHERE len(names) > 0),
+alloc AS (
+  SELECT entry_id, CAST(position AS INTEGER) AS position, site, week_start, shift, machine_name,
+    array_to_string(list_transform(regexp_extract_all(lower(names[position]), '(\\p{{L}}+|[^\\p{{L}}]+)'),
+                                   lambda x: upper(x[1]) || x[2:]), '') AS operator_name,
+    CAST(len(names) AS INTEGER) AS crew, actual_input, actual_output / len(names) AS output,
+    machine_hours / len(names) AS machine_hours, man_hours / len(names) AS man_hours,
+    25 * man_hours / len(names) AS labor_cost, man_hours AS row_man_hours
+  FROM exploded
+)
+"""
+
+CREW_ALLOCATION_SQL = f"""
+WITH {CREW_ALLOCATION_BASE_SQL}
+SELECT * EXCLUDE (row_man_hours) FROM alloc
+"""
+
+TOP_OPERATORS_SQL = f"""
+WITH {CREW_ALLOCATION_BASE_SQL},
+per_op AS (SELECT site, operator_name, sum(man_hours) AS man_hours FROM alloc WHERE row_man_hours > 0 GROUP BY ALL)
+SELECT site, operator_name, man_hours, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY site ORDER BY man_hours DESC, operator_name) AS rank FROM per_op)
+WHERE rank <= 20
+"""
+
+OPERATOR_PRODUCTIVITY_SQL = f"""
+WITH top AS ({TOP_OPERATORS_SQL}),
+{CREW_ALLOCATION_BASE_SQL}
+SELECT a.site, a.operator_name, sum(a.output) AS output, sum(a.man_hours) AS man_hours,
+       coalesce(sum(a.output) / nullif(sum(a.man_hours), 0), 0) AS output_per_man_hour
+FROM alloc a JOIN top t ON a.site = t.site AND a.operator_name = t.operator_name
+WHERE a.row_man_hours > 0 GROUP BY a.site, a.operator_name
+"""

@@ -20,10 +20,12 @@ LABOR_RATE = 25.0
 def latest_deliveries(entries: DataFrame) -> DataFrame:
     """One row per slice with the path of its latest delivery.
 
-    A grouped max of (delivered_at, source_path): partial aggregation runs
-    map-side, so only one small record per file and task reaches the shuffle.
+    Rows first collapse to one record per delivered file with a hash
+    aggregate (a timestamp buffer, combined map-side), so the ordering by
+    (delivered_at, source_path) only runs over the small per-file table.
     """
-    return (entries.groupBy(*SLICE_KEYS)
+    files = entries.groupBy(*SLICE_KEYS, "source_path").agg(F.max("delivered_at").alias("delivered_at"))
+    return (files.groupBy(*SLICE_KEYS)
             .agg(F.max(F.struct("delivered_at", "source_path")).alias("latest"))
             .select(*SLICE_KEYS, F.col("latest.source_path").alias("source_path")))
 

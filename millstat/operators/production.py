@@ -195,3 +195,71 @@ def changed_files(entries: DataFrame, last_write: dt.datetime | None = None, mar
         return files.withColumn("mode", F.lit("full"))
     since = last_write - dt.timedelta(days=margin_days)
     return files.filter(F.col("delivered_at") > F.lit(since)).withColumn("mode", F.lit("incremental"))
+
+
+# DuckDB form of the canonical-table rules: every delivered row with the first
+# reason it is left out (NULL when it survives to deduplication), and the
+# deduplication rank of the survivors (1 = kept).
+PRODUCTION_RANKED_SQL = """
+latest AS (
+  SELECT site, line, week_start, shift, source_path FROM (
+    SELECT site, line, week_start, shift, source_path,
+           row_number() OVER (PARTITION BY site, line, week_start, shift
+                              ORDER BY delivered_at DESC, source_path DESC) AS rn
+    FROM (SELECT site, line, week_start, shift, source_path, max(delivered_at) AS delivered_at
+          FROM shift_entries GROUP BY ALL)
+  ) WHERE rn = 1
+),
+marked AS (
+  SELECT e.*,
+    CASE WHEN l.source_path IS NULL THEN 'superseded'
+         WHEN coalesce(regexp_replace(e.input_item, '^\\s+|\\s+$', '', 'g'), '') = ''
+              OR upper(e.input_item) LIKE '%TOTALS%' THEN 'template'
+         WHEN coalesce(e.actual_input, 0) = 0 AND coalesce(e.actual_output, 0) = 0
+              AND coalesce(e.machine_hours, 0) = 0 AND coalesce(e.man_hours, 0) = 0
+              AND coalesce(regexp_replace(e.operator, '\\s+', '', 'g'), '') = '' THEN 'empty' END AS reason,
+    CAST(e.week_start + CAST((CASE e.sheet WHEN 'Sun' THEN 0 WHEN 'Mon' THEN 1 WHEN 'Tue' THEN 2 WHEN 'Wed' THEN 3
+         WHEN 'Thu' THEN 4 WHEN 'Fri' THEN 5 WHEN 'Sat' THEN 6 END - dayofweek(e.week_start) + 7) % 7 AS INTEGER)
+         AS DATE) AS run_date,
+    nullif(regexp_replace(e.output_product, '^\\s+|\\s+$', '', 'g'), '') AS trimmed_product
+  FROM shift_entries e
+  LEFT JOIN latest l ON e.site = l.site AND e.line = l.line AND e.week_start = l.week_start
+                    AND e.shift = l.shift AND e.source_path = l.source_path
+),
+repaired AS (
+  SELECT m.*, coalesce(t.target, m.trimmed_product) AS product
+  FROM marked m LEFT JOIN product_lookup t ON t.kind = 'typo' AND t.name = m.trimmed_product
+  WHERE m.reason IS NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY site, line, run_date, shift, machine_name, product, actual_output, operator, machine_hours,
+                 man_hours, input_item, actual_input
+    ORDER BY source_row, source_path, entry_id) AS dup_rank
+  FROM repaired
+)
+"""
+
+PRODUCTION_TABLE_SQL = f"""
+WITH {PRODUCTION_RANKED_SQL}
+SELECT site, line, run_date, week_start, week_end, shift, machine_name, input_item,
+  coalesce(actual_input, 0.0) AS actual_input, product AS output_product,
+  coalesce(actual_output, 0.0) AS actual_output, coalesce(machine_hours, 0.0) AS machine_hours,
+  coalesce(man_hours, 0.0) AS man_hours, operator, comment,
+  25 * coalesce(man_hours, 0.0) AS labor_cost, 25 * coalesce(man_hours, 0.0) AS total_expense,
+  CASE WHEN machine_hours > 0 THEN coalesce(actual_output, 0.0) / machine_hours END AS output_per_hour,
+  CASE WHEN actual_output > 0 THEN 25 * coalesce(man_hours, 0.0) / actual_output END AS cost_per_pound,
+  CAST(CASE WHEN machine_hours > 0 THEN 25 ELSE 0 END + CASE WHEN man_hours > 0 THEN 25 ELSE 0 END
+       + CASE WHEN actual_output > 0 THEN 40 ELSE 0 END
+       + CASE WHEN coalesce(machine_hours > 0, false) = coalesce(actual_output > 0, false) THEN 10 ELSE 0 END
+       AS INTEGER) AS quality_score,
+  (sheet_date IS NULL OR sheet_date <> run_date) AS date_corrected, source_path, source_row
+FROM ranked WHERE dup_rank = 1
+"""
+
+REJECTED_ROWS_SQL = f"""
+WITH {PRODUCTION_RANKED_SQL}
+SELECT entry_id, site, source_path, source_row, reason FROM marked WHERE reason IS NOT NULL
+UNION ALL
+SELECT entry_id, site, source_path, source_row, 'duplicate' FROM ranked WHERE dup_rank > 1
+"""

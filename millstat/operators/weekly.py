@@ -323,3 +323,59 @@ SELECT site, machine_name, week_start,
 """ + ",\n".join(
     f"  avg({m}) OVER (PARTITION BY site, machine_name ORDER BY week_start ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS {m}_ra"
     for m in WEEKLY_METRICS) + "\nFROM w\n"
+
+WEEKLY_ROLLUP_SUPPORT_SQL = WEEKLY_ROLLUP_SQL.replace(
+    "act AS (SELECT * FROM curd WHERE",
+    "act AS (SELECT * REPLACE (CASE WHEN upper(machine_name) LIKE '%GUILLOTINE%' AND actual_output = 0 "
+    "AND actual_input > 0 THEN actual_input ELSE actual_output END AS actual_output) FROM curd WHERE")
+
+TARGET_VS_ACTUAL_SQL = f"""
+WITH w AS ({WEEKLY_ROLLUP_SUPPORT_SQL}),
+t AS (SELECT machine_name, weekly_target_lbs AS target FROM machines WHERE weekly_target_lbs IS NOT NULL),
+pm AS (SELECT w.site, w.machine_name, w.week_start, w.output, t.target FROM w JOIN t USING (machine_name)),
+al AS (SELECT site, 'ALL' AS machine_name, week_start, sum(output) AS output,
+              (SELECT sum(weekly_target_lbs) FROM machines) AS target FROM pm GROUP BY site, week_start),
+b AS (SELECT * FROM pm UNION ALL SELECT * FROM al)
+SELECT site, machine_name, week_start, output, target, output >= target AS hit, output - target AS gap FROM b
+"""
+
+_SITE_WEEK_RANKS_SQL = """
+r AS (SELECT site, week_start, row_number() OVER (PARTITION BY site ORDER BY week_start DESC) AS rk
+      FROM (SELECT DISTINCT site, week_start FROM w))
+"""
+
+LATEST_VS_BASELINE_SQL = f"""
+WITH w AS ({WEEKLY_ROLLUP_SQL}), {_SITE_WEEK_RANKS_SQL},
+lt AS (SELECT w.* FROM w JOIN r USING (site, week_start) WHERE rk = 1),
+b AS (SELECT w.site, w.machine_name, avg(w.output) AS bo, avg(w.cost_per_pound) AS bc
+      FROM w JOIN r USING (site, week_start) WHERE rk BETWEEN 2 AND 5 GROUP BY ALL)
+SELECT lt.site, lt.machine_name, lt.week_start, lt.output, lt.cost_per_pound, b.bo AS baseline_output,
+       b.bc AS baseline_cost_per_pound, CASE WHEN b.bo > 0 THEN 100 * (lt.output - b.bo) / b.bo END AS output_dev_pct,
+       coalesce(lt.cost_per_pound > 0.10, false) AS cost_alert
+FROM lt LEFT JOIN b USING (site, machine_name)
+"""
+
+LAST_N_WEEKS_SQL = f"""
+WITH w AS ({WEEKLY_ROLLUP_SQL}), {_SITE_WEEK_RANKS_SQL},
+so AS (SELECT site, week_start, sum(output) AS site_week_output FROM w GROUP BY ALL)
+SELECT w.site, w.machine_name, w.week_start, w.output, so.site_week_output, r.rk <= 12 AS in_last_12
+FROM w JOIN r USING (site, week_start) JOIN so USING (site, week_start) WHERE r.rk <= 20
+"""
+
+RECENT_TRENDS_SQL = f"""
+WITH m AS ({MONTHLY_SUMMARY_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY site ORDER BY month DESC) AS rk FROM m)
+SELECT c.site, c.month, p.month AS previous_month,
+  c.output, p.output AS previous_output, CASE WHEN p.output <> 0 THEN 100 * (c.output - p.output) / p.output END
+    AS output_change_pct,
+  c.total_expense, p.total_expense AS previous_total_expense,
+  CASE WHEN p.total_expense <> 0 THEN 100 * (c.total_expense - p.total_expense) / p.total_expense END
+    AS expense_change_pct,
+  c.machine_hours, p.machine_hours AS previous_machine_hours,
+  CASE WHEN p.machine_hours <> 0 THEN 100 * (c.machine_hours - p.machine_hours) / p.machine_hours END
+    AS hours_change_pct,
+  c.cost_per_pound, p.cost_per_pound AS previous_cost_per_pound,
+  CASE WHEN p.cost_per_pound <> 0 THEN 100 * (c.cost_per_pound - p.cost_per_pound) / p.cost_per_pound END
+    AS cost_change_pct
+FROM r c JOIN r p ON c.site = p.site AND c.rk = 1 AND p.rk = 2
+"""

@@ -39,6 +39,12 @@ def round_half_up(c, digits: int) -> Column:
 
 
 def round_half_even(c, digits: int) -> Column:
+    """Round half to even on the value taken to ten decimal places.
+
+    Taking the decimal first removes binary noise (``19.59 * 61.5`` is
+    1204.78500000000008 as a double), so a true decimal tie goes to the even
+    digit whatever order the inputs were summed in.
+    """
     return F.bround(col(c).cast("decimal(38,10)"), digits).cast("double")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
 from millstat.operators.crew import crew_mentions
+from millstat.operators.current import CURRENT_ROWS_SQL
 
 DEFAULT_RATE = 25.0
 PERIOD_KEYS = ["site", "period_start", "period_end"]
@@ -120,8 +121,8 @@ def payroll_reconciliation(latest_payroll: DataFrame, roster: DataFrame, credite
     return j.select(
         *EMPLOYEE_KEYS, "role", "shift_filter", "pay_rate", "clock_total", "worked_hours", "pto_hours",
         "production_hours", sr.alias("sr_hours"), maint.alias("maintenance_hours"), sup.alias("supervisor_hours"),
-        gap.alias("gap_hours"), F.bround(clock_cost, 2).alias("labor_cost_clock"),
-        F.bround(F.col("pay_rate") * F.col("production_hours"), 2).alias("labor_cost_production"))
+        gap.alias("gap_hours"), C.round_half_even(clock_cost, 2).alias("labor_cost_clock"),
+        C.round_half_even(F.col("pay_rate") * F.col("production_hours"), 2).alias("labor_cost_production"))
 
 
 def gap_ranking(recon: DataFrame) -> DataFrame:
@@ -260,3 +261,99 @@ SELECT site, period_start, count(*) AS rows,
        round(CAST(sum(pto_hours) AS DECIMAL(38,10)), 1)::DOUBLE AS pto_hours
 FROM u JOIN l USING (site, period_start) GROUP BY site, period_start
 """
+
+# DuckDB forms of the period and reconciliation rules.
+PERIOD_CREW_HOURS_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+named AS (
+  SELECT *, list_filter(list_transform(string_split(coalesce(operator, ''), ','),
+                                       lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '') AS names
+  FROM curd
+),
+mentions AS (SELECT site, run_date, shift, man_hours / len(names) AS mh, actual_output / len(names) AS o,
+                    unnest(names) AS crew_name FROM named WHERE len(names) > 0),
+periods AS (SELECT DISTINCT site, period_start, period_end FROM payroll_rows)
+SELECT p.site, p.period_start, p.period_end, m.crew_name, m.shift, sum(m.mh) AS man_hours, sum(m.o) AS output
+FROM mentions m JOIN periods p ON m.site = p.site AND m.run_date BETWEEN p.period_start AND p.period_end
+GROUP BY ALL
+"""
+
+ALIAS_HOURS_SQL = f"""
+WITH pch AS ({PERIOD_CREW_HOURS_SQL}),
+e AS (SELECT DISTINCT site, employee_name, period_start, period_end FROM payroll_rows),
+al AS (SELECT DISTINCT site, employee_name, shift_filter, crew_name FROM (
+         SELECT site, employee_name, nullif(regexp_replace(shift_filter, '^\\s+|\\s+$', '', 'g'), '') AS shift_filter,
+                unnest(production_aliases) AS crew_name FROM roster)
+       WHERE coalesce(regexp_replace(crew_name, '\\s+', '', 'g'), '') <> ''),
+c AS (SELECT e.site, e.employee_name, e.period_start, e.period_end, sum(pch.man_hours) AS h
+      FROM e JOIN al ON al.site = e.site AND al.employee_name = e.employee_name
+             JOIN pch ON pch.site = e.site AND pch.period_start = e.period_start AND pch.period_end = e.period_end
+                     AND pch.crew_name = al.crew_name
+      WHERE al.shift_filter IS NULL OR pch.shift = al.shift_filter
+      GROUP BY ALL)
+SELECT e.site, e.employee_name, e.period_start, e.period_end, coalesce(c.h, 0.0) AS production_hours
+FROM e LEFT JOIN c USING (site, employee_name, period_start, period_end)
+"""
+
+PAYROLL_RECONCILIATION_SQL = f"""
+WITH u AS ({PAYROLL_UPSERT_SQL}),
+ah AS ({ALIAS_HOURS_SQL}),
+k AS (
+  SELECT u.site, u.employee_name, u.period_start, u.period_end, u.reg, u.ot1, u.ot2, u.worked_hours, u.pto_hours,
+         coalesce(r.role, 'unknown') AS role, nullif(regexp_replace(r.shift_filter, '^\\s+|\\s+$', '', 'g'), '')
+         AS shift_filter, coalesce(r.pay_rate, 25.0) AS pay_rate, coalesce(ah.production_hours, 0.0) AS production_hours
+  FROM u LEFT JOIN roster r ON r.site = u.site AND r.employee_name = u.employee_name
+         LEFT JOIN ah ON ah.site = u.site AND ah.employee_name = u.employee_name
+                     AND ah.period_start = u.period_start AND ah.period_end = u.period_end
+)
+SELECT site, employee_name, period_start, period_end, role, shift_filter, pay_rate,
+  worked_hours + pto_hours AS clock_total, worked_hours, pto_hours, production_hours,
+  CASE role WHEN 'shipping_receiving' THEN worked_hours
+            WHEN 'hybrid_sr' THEN greatest(0.0, worked_hours - production_hours) ELSE 0.0 END AS sr_hours,
+  CASE role WHEN 'maintenance' THEN worked_hours ELSE 0.0 END AS maintenance_hours,
+  CASE role WHEN 'supervisor' THEN greatest(0.0, worked_hours - production_hours) ELSE 0.0 END AS supervisor_hours,
+  CASE WHEN role IN ('shipping_receiving', 'maintenance', 'hybrid_sr', 'supervisor') THEN 0.0
+       ELSE greatest(0.0, worked_hours - production_hours) END AS gap_hours,
+  round_even(CAST(pay_rate * (reg + 1.5 * ot1 + 2 * ot2 + pto_hours) AS DECIMAL(38, 10)), 2)::DOUBLE
+    AS labor_cost_clock,
+  round_even(CAST(pay_rate * production_hours AS DECIMAL(38, 10)), 2)::DOUBLE AS labor_cost_production
+FROM k
+"""
+
+GAP_RANKING_SQL = f"""
+WITH rc AS ({PAYROLL_RECONCILIATION_SQL})
+SELECT site, period_start, period_end, employee_name, gap_hours,
+  CAST(row_number() OVER (PARTITION BY site, period_start, period_end ORDER BY gap_hours DESC, employee_name)
+       AS INTEGER) AS rank,
+  CASE WHEN gap_hours > 10 THEN 'high' WHEN gap_hours > 0 THEN 'medium' ELSE 'none' END AS severity
+FROM rc
+"""
+
+PAYROLL_SUMMARY_SQL = f"""
+WITH rc AS ({PAYROLL_RECONCILIATION_SQL}),
+s AS (SELECT site, period_start, period_end, count(*) AS employees, sum(clock_total) AS clock_total,
+             sum(worked_hours) AS worked_hours, sum(pto_hours) AS pto_hours, sum(production_hours) AS production_hours,
+             sum(sr_hours) AS sr_hours, sum(maintenance_hours) AS maintenance_hours,
+             sum(supervisor_hours) AS supervisor_hours, sum(gap_hours) AS gap_hours,
+             sum(labor_cost_clock) AS labor_cost_clock, sum(labor_cost_production) AS labor_cost_production
+      FROM rc GROUP BY ALL),
+c AS (SELECT *, CASE WHEN worked_hours <> 0 THEN 100 * production_hours / worked_hours ELSE 0.0 END AS capture_pct FROM s)
+SELECT site, period_start, period_end, employees, clock_total, worked_hours, pto_hours,
+  clock_total - pto_hours AS available_hours, production_hours, sr_hours, maintenance_hours, supervisor_hours,
+  gap_hours, labor_cost_clock, labor_cost_production, capture_pct,
+  CASE WHEN capture_pct >= 70 THEN 'good' WHEN capture_pct >= 50 THEN 'fair' ELSE 'poor' END AS band,
+  labor_cost_clock - labor_cost_production AS hidden_overhead
+FROM c
+"""
+
+LABOR_UPLIFT_SQL = f"""
+WITH rc AS ({PAYROLL_RECONCILIATION_SQL}),
+s AS (SELECT site, sum(gap_hours) AS g, sum(production_hours) AS p,
+             count(DISTINCT (period_start, period_end)) AS n FROM rc GROUP BY site)
+SELECT site, p <> 0 AS available,
+  CASE WHEN p <> 0 THEN round(CAST(g / p AS DECIMAL(38, 10)), 4)::DOUBLE ELSE 0.0 END AS uplift,
+  CASE WHEN p <> 0 THEN round(CAST(g AS DECIMAL(38, 10)), 1)::DOUBLE ELSE 0.0 END AS gap_hours,
+  CASE WHEN p <> 0 THEN round(CAST(p AS DECIMAL(38, 10)), 1)::DOUBLE ELSE 0.0 END AS production_hours,
+  CASE WHEN p <> 0 THEN n ELSE 0 END AS periods
+FROM s
+"""

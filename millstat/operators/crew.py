@@ -230,3 +230,52 @@ SELECT a.site, a.operator_name, sum(a.output) AS output, sum(a.man_hours) AS man
 FROM alloc a JOIN top t ON a.site = t.site AND a.operator_name = t.operator_name
 WHERE a.row_man_hours > 0 GROUP BY a.site, a.operator_name
 """
+
+_RECENT_SUPPORT_ROWS_SQL = """
+a AS (SELECT * REPLACE (CASE WHEN upper(machine_name) LIKE '%GUILLOTINE%' AND actual_output = 0 AND actual_input > 0
+                             THEN actual_input ELSE actual_output END AS actual_output)
+      FROM curd WHERE actual_input > 0 OR actual_output > 0 OR machine_hours > 0 OR man_hours > 0),
+wk AS (SELECT site, week_start FROM (
+         SELECT site, week_start, row_number() OVER (PARTITION BY site ORDER BY week_start DESC) AS rn
+         FROM (SELECT DISTINCT site, week_start FROM a)) WHERE rn <= {weeks}),
+r AS (SELECT a.*, (operator IS NULL OR regexp_replace(operator, '\\s+', '', 'g') = '') AS blank
+      FROM a JOIN wk USING (site, week_start))
+"""
+
+LABOR_EFFICIENCY_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {_RECENT_SUPPORT_ROWS_SQL.format(weeks=26)},
+g AS (SELECT site, 'shift' AS kind, shift AS group_name, sum(actual_output) AS output, sum(man_hours) AS man_hours
+      FROM r GROUP BY site, shift HAVING sum(man_hours) >= 50
+      UNION ALL
+      SELECT site, 'machine', machine_name, sum(actual_output), sum(man_hours)
+      FROM r GROUP BY site, machine_name HAVING sum(man_hours) >= 100),
+e AS (SELECT *, output / man_hours AS lbs_per_man_hour,
+             CASE WHEN output <> 0 THEN 25 * man_hours / output END AS dollars_per_lb FROM g)
+SELECT site, kind, group_name, output, man_hours, lbs_per_man_hour, dollars_per_lb,
+  100 * lbs_per_man_hour / max(lbs_per_man_hour) OVER (PARTITION BY site, kind) AS pct_of_best,
+  CAST(row_number() OVER (PARTITION BY site, kind ORDER BY lbs_per_man_hour DESC, group_name) AS INTEGER) AS rank
+FROM e
+"""
+
+BLANK_SIGNATURES_SQL = f"""
+WITH {CURRENT_ROWS_SQL}, {_RECENT_SUPPORT_ROWS_SQL.format(weeks=12)},
+g AS (SELECT site, shift, machine_name, output_product, count(*) AS rows, sum(actual_output) AS output
+      FROM r WHERE blank GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY rows DESC, shift, machine_name,
+                                    output_product NULLS FIRST) AS INTEGER) AS rank FROM g)
+WHERE rank <= 10
+"""
+
+OPERATOR_TREND_SQL = f"""
+WITH top AS ({TOP_OPERATORS_SQL}),
+{CREW_ALLOCATION_BASE_SQL},
+w AS (SELECT a.site, a.operator_name, a.week_start,
+             coalesce(sum(a.output) / nullif(sum(a.man_hours), 0), 0) AS output_per_man_hour
+      FROM alloc a JOIN top t ON a.site = t.site AND a.operator_name = t.operator_name
+      WHERE a.row_man_hours > 0 GROUP BY ALL)
+SELECT site, operator_name, week_start, output_per_man_hour,
+  avg(output_per_man_hour) OVER (PARTITION BY site, operator_name ORDER BY week_start
+                                 ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS ra
+FROM w
+"""

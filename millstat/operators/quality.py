@@ -294,3 +294,36 @@ SELECT s.site, machine_name, monday_week, output, mean, stddev, (output - mean)
 FROM s JOIN l USING (site)
 WHERE n = 8 AND stddev > 0 AND abs(output - mean) > 3 * stddev AND monday_week >= lw - INTERVAL 56 DAY
 """
+
+FRESHNESS_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+p AS (SELECT site, max(run_date) AS pd, max(week_start) AS pw FROM curd GROUP BY site),
+y AS (SELECT site, max(period_end) AS pe, count(DISTINCT (period_start, period_end)) AS n
+      FROM payroll_rows GROUP BY site),
+s AS (SELECT site FROM p UNION SELECT site FROM y),
+f AS (SELECT s.site, 'production_date' AS feed, p.pd AS latest, 9 AS limit_days, CAST(NULL AS BIGINT) AS periods
+      FROM s LEFT JOIN p USING (site)
+      UNION ALL SELECT s.site, 'production_week', p.pw, 13, NULL FROM s LEFT JOIN p USING (site)
+      UNION ALL SELECT s.site, 'payroll', y.pe, 21, y.n FROM s LEFT JOIN y USING (site))
+SELECT site, feed, latest, CAST(DATE '{DEFAULT_AS_OF}' - latest AS INTEGER) AS age_days, limit_days,
+  (DATE '{DEFAULT_AS_OF}' - latest) > limit_days AS stale,
+  CASE WHEN latest IS NULL THEN 'missing_data' WHEN DATE '{DEFAULT_AS_OF}' - latest > limit_days THEN 'stale'
+       ELSE 'ok' END AS status,
+  periods
+FROM f
+"""
+
+UNATTRIBUTED_OUTPUT_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+m AS (SELECT site, max(run_date) AS mx FROM curd GROUP BY site),
+r AS (SELECT c.site, c.shift, c.actual_output,
+             CASE WHEN c.operator IS NULL OR regexp_replace(c.operator, '\\s+', '', 'g') = '' THEN c.actual_output
+                  ELSE 0.0 END AS bo
+      FROM curd c JOIN m USING (site) WHERE c.run_date >= m.mx - 84),
+g AS (SELECT site, 'ALL' AS shift, sum(bo) AS blank_output, sum(actual_output) AS total_output FROM r GROUP BY site
+      UNION ALL
+      SELECT site, shift, sum(bo), sum(actual_output) FROM r GROUP BY site, shift HAVING sum(actual_output) > 0)
+SELECT site, shift, blank_output, total_output,
+       CASE WHEN total_output <> 0 THEN 100 * blank_output / total_output ELSE 0.0 END AS pct
+FROM g
+"""

@@ -94,8 +94,11 @@ def alias_hours(crew_hours: DataFrame, payroll: DataFrame, roster: DataFrame) ->
                 .join(crew_hours, ["site", "period_start", "period_end", "crew_name"])
                 .filter(F.col("shift_filter").isNull() | (F.col("shift") == F.col("shift_filter")))
                 .groupBy(*EMPLOYEE_KEYS).agg(F.sum("man_hours").alias("production_hours")))
-    return (employees.join(credited, EMPLOYEE_KEYS, "left")
-            .select(*EMPLOYEE_KEYS, F.coalesce("production_hours", F.lit(0.0)).alias("production_hours")))
+    # Sums of crew shares (thirds, sevenths) differ in the last bits with the
+    # order rows arrive in; rounding to 1e-9 hours keeps threshold tests on the
+    # gap (more than 10 hours) independent of that order.
+    hours = F.round(F.coalesce("production_hours", F.lit(0.0)), 9)
+    return employees.join(credited, EMPLOYEE_KEYS, "left").select(*EMPLOYEE_KEYS, hours.alias("production_hours"))
 
 
 def payroll_reconciliation(latest_payroll: DataFrame, roster: DataFrame, credited: DataFrame) -> DataFrame:
@@ -291,7 +294,7 @@ c AS (SELECT e.site, e.employee_name, e.period_start, e.period_end, sum(pch.man_
                      AND pch.crew_name = al.crew_name
       WHERE al.shift_filter IS NULL OR pch.shift = al.shift_filter
       GROUP BY ALL)
-SELECT e.site, e.employee_name, e.period_start, e.period_end, coalesce(c.h, 0.0) AS production_hours
+SELECT e.site, e.employee_name, e.period_start, e.period_end, round(coalesce(c.h, 0.0), 9) AS production_hours
 FROM e LEFT JOIN c USING (site, employee_name, period_start, period_end)
 """
 

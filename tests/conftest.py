@@ -42,9 +42,25 @@ def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck_views(tables_dir):
+    """A DuckDB connection with one view per stored table of ``tables_dir``."""
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(sf_dir, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(tables_dir, name)}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf_dir):
+    return duck_views(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small table set with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_views(odd_dir)

@@ -279,3 +279,19 @@ SELECT site, operator_name, week_start, output_per_man_hour,
                                  ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS ra
 FROM w
 """
+
+OPERATOR_MACHINE_MATRIX_SQL = f"""
+WITH top AS ({TOP_OPERATORS_SQL}),
+{CREW_ALLOCATION_BASE_SQL},
+per AS (SELECT a.site, a.operator_name, a.machine_name, sum(a.output) AS o
+        FROM alloc a JOIN top t ON a.site = t.site AND a.operator_name = t.operator_name
+        WHERE a.row_man_hours > 0 GROUP BY ALL),
+grid AS (SELECT t.site, t.operator_name, m.machine_name FROM top t, machines m),
+j AS (SELECT g.site, g.operator_name, g.machine_name, coalesce(p.o, 0.0) AS output
+      FROM grid g LEFT JOIN per p USING (site, operator_name, machine_name)),
+tot AS (SELECT site, operator_name, sum(output) AS operator_total FROM j GROUP BY ALL),
+ord AS (SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY operator_total DESC, operator_name) AS INTEGER)
+                  AS row_order FROM tot)
+SELECT j.site, j.operator_name, j.machine_name, j.output, ord.operator_total, ord.row_order
+FROM j JOIN ord USING (site, operator_name)
+"""

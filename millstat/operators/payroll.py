@@ -360,3 +360,30 @@ SELECT site, p <> 0 AS available,
   CASE WHEN p <> 0 THEN n ELSE 0 END AS periods
 FROM s
 """
+
+HOUR_WATERFALL_SQL = f"""
+WITH s AS ({PAYROLL_SUMMARY_SQL}),
+st AS (
+  SELECT site, period_start, period_end, 1 AS step, 'clock' AS label, clock_total AS amount, false AS t FROM s
+  UNION ALL SELECT site, period_start, period_end, 2, 'pto', -pto_hours, false FROM s
+  UNION ALL SELECT site, period_start, period_end, 3, 'available', available_hours, true FROM s
+  UNION ALL SELECT site, period_start, period_end, 4, 'shipping', -sr_hours, false FROM s
+  UNION ALL SELECT site, period_start, period_end, 5, 'maintenance', -maintenance_hours, false FROM s
+  UNION ALL SELECT site, period_start, period_end, 6, 'supervision', -supervisor_hours, false FROM s
+  UNION ALL SELECT site, period_start, period_end, 7, 'production', -production_hours, false FROM s
+  UNION ALL SELECT site, period_start, period_end, 8, 'gap', gap_hours, true FROM s
+)
+SELECT site, period_start, period_end, step, label, amount,
+  CASE WHEN t THEN amount ELSE sum(CASE WHEN t THEN 0 ELSE amount END) OVER (
+    PARTITION BY site, period_start, period_end ORDER BY step ROWS UNBOUNDED PRECEDING) END AS running
+FROM st
+"""
+
+PSEUDONYMIZED_PERIODS_SQL = f"""
+WITH rc AS ({PAYROLL_RECONCILIATION_SQL}),
+n AS (SELECT site, employee_name,
+             printf('Employee %02d', row_number() OVER (PARTITION BY site ORDER BY employee_name)) AS label
+      FROM (SELECT DISTINCT site, employee_name FROM rc))
+SELECT rc.site, rc.period_start, rc.period_end, n.label, rc.clock_total, rc.production_hours, rc.gap_hours
+FROM rc JOIN n USING (site, employee_name)
+"""

@@ -263,3 +263,8 @@ SELECT entry_id, site, source_path, source_row, reason FROM marked WHERE reason
 UNION ALL
 SELECT entry_id, site, source_path, source_row, 'duplicate' FROM ranked WHERE dup_rank > 1
 """
+
+CHANGED_FILES_SQL = """
+SELECT source_path, min(site) AS site, max(delivered_at) AS delivered_at, 'full' AS mode
+FROM shift_entries GROUP BY source_path
+"""

@@ -327,3 +327,11 @@ SELECT site, shift, blank_output, total_output,
        CASE WHEN total_output <> 0 THEN 100 * blank_output / total_output ELSE 0.0 END AS pct
 FROM g
 """
+
+MISSING_WEEKS_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+sp AS (SELECT site, min(monday_week) AS a, max(monday_week) AS b FROM curd GROUP BY site),
+wk AS (SELECT site, CAST(unnest(generate_series(a, b, INTERVAL 7 DAY)) AS DATE) AS monday_week FROM sp)
+SELECT site, monday_week FROM wk
+WHERE NOT EXISTS (SELECT 1 FROM curd c WHERE c.site = wk.site AND c.monday_week = wk.monday_week)
+"""

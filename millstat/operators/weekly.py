@@ -379,3 +379,17 @@ SELECT c.site, c.month, p.month AS previous_month,
     AS cost_change_pct
 FROM r c JOIN r p ON c.site = p.site AND c.rk = 1 AND p.rk = 2
 """
+
+SITE_COMPARISON_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+act AS (SELECT * FROM curd WHERE actual_input > 0 OR actual_output > 0 OR machine_hours > 0 OR man_hours > 0),
+f AS (SELECT * FROM act WHERE week_start >= (SELECT max(week_start) - 77 FROM act)),
+g AS (SELECT machine_name, site, sum(actual_output) AS output,
+             sum(CASE WHEN machine_hours > 0 AND machine_hours <= 24 THEN machine_hours ELSE 0 END) AS mh,
+             sum(CASE WHEN machine_hours > 0 AND machine_hours <= 24 THEN actual_output ELSE 0 END) AS omh
+      FROM f GROUP BY ALL)
+SELECT machine_name, site, output, mh AS machine_hours, CASE WHEN mh > 0 THEN omh / mh END AS rate,
+  CAST(row_number() OVER (PARTITION BY machine_name ORDER BY CASE WHEN mh > 0 THEN omh / mh END DESC NULLS LAST, site)
+       AS INTEGER) AS rank
+FROM g
+"""

@@ -387,3 +387,20 @@ n AS (SELECT site, employee_name,
 SELECT rc.site, rc.period_start, rc.period_end, n.label, rc.clock_total, rc.production_hours, rc.gap_hours
 FROM rc JOIN n USING (site, employee_name)
 """
+
+MACHINE_ATTRIBUTION_SQL = f"""
+WITH rc AS ({PAYROLL_RECONCILIATION_SQL}),
+ms AS (SELECT DISTINCT site, m AS machine_name FROM (
+         SELECT site, unnest(list_concat(CASE WHEN primary_machine IS NULL THEN []::VARCHAR[]
+                                              ELSE [primary_machine] END,
+                                         coalesce(secondary_machines, []::VARCHAR[]))) AS m FROM roster)
+       WHERE m IS NOT NULL),
+per AS (SELECT DISTINCT site, period_start, period_end FROM rc),
+cr AS (SELECT rc.site, rc.period_start, rc.period_end, r.primary_machine AS machine_name,
+              sum(rc.production_hours) AS ph, sum(rc.clock_total) AS ch, list_sort(list(rc.employee_name)) AS workers
+       FROM rc JOIN roster r ON r.site = rc.site AND r.employee_name = rc.employee_name
+       WHERE r.primary_machine IS NOT NULL GROUP BY ALL)
+SELECT per.site, per.period_start, per.period_end, ms.machine_name, coalesce(cr.ph, 0.0) AS production_hours,
+       coalesce(cr.ch, 0.0) AS clock_hours, coalesce(cr.workers, []::VARCHAR[]) AS workers
+FROM per JOIN ms USING (site) LEFT JOIN cr USING (site, period_start, period_end, machine_name)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millstat.functions.joins import bounded_broadcast
 from millstat.operators.current import CURRENT_ROWS_SQL, LABOR_RATE
+from millstat.operators.payroll import LABOR_UPLIFT_SQL
 
 DEFAULT_PRICES = (0.20, 0.05, 0.03)
 
@@ -127,3 +128,54 @@ SELECT site, machine_name, week_start, output, pos FROM (
   FROM b) WHERE pos <= 20
 """
 
+
+PROFIT_SCENARIOS_SQL = f"""
+WITH b AS ({PROFIT_BASE_SQL}),
+u AS ({LABOR_UPLIFT_SQL}),
+p AS (
+  SELECT 'preset' AS scenario, b.site, b.machine_name, b.week_start, b.output * m.sale_price AS revenue,
+         b.input * m.buy_price AS material, b.labor,
+         b.labor * coalesce(CASE WHEN u.available THEN u.uplift ELSE 0.0 END, 0.0) AS hidden_labor,
+         b.output * m.overhead_per_lb AS overhead
+  FROM b LEFT JOIN machines m USING (machine_name) LEFT JOIN u USING (site)
+  WHERE b.machine_name <> 'ALL'
+),
+c AS (SELECT *, material + labor + hidden_labor + overhead AS cost FROM p)
+SELECT scenario, site, machine_name, week_start, revenue, material, labor, hidden_labor, overhead, cost,
+       revenue - cost AS profit, CASE WHEN revenue <> 0 THEN 100 * (revenue - cost) / revenue ELSE 0.0 END AS margin_pct
+FROM c
+"""
+
+PROFIT_SUMMARY_SQL = f"""
+WITH s AS ({PROFIT_SCENARIOS_SQL}),
+k AS ({LAST_N_PER_SERIES_SQL}),
+a AS (SELECT s.scenario, s.site, sum(revenue) AS revenue, sum(cost) AS cost, sum(profit) AS profit,
+             sum(material) AS material, sum(labor) AS labor, sum(hidden_labor) AS hidden_labor,
+             sum(overhead) AS overhead, count(DISTINCT s.week_start) AS weeks
+      FROM s JOIN k USING (site, machine_name, week_start) GROUP BY s.scenario, s.site),
+t AS (SELECT *, abs(material) + abs(labor) + abs(hidden_labor) + abs(overhead) AS tot FROM a)
+SELECT scenario, site, revenue, cost, profit, CASE WHEN revenue <> 0 THEN 100 * profit / revenue ELSE 0.0 END AS margin_pct,
+  weeks, profit / weeks AS mean_weekly_profit,
+  CASE WHEN tot <> 0 THEN 100 * abs(material) / tot ELSE 0.0 END AS material_share,
+  CASE WHEN tot <> 0 THEN 100 * abs(labor) / tot ELSE 0.0 END AS labor_share,
+  CASE WHEN tot <> 0 THEN 100 * abs(hidden_labor) / tot ELSE 0.0 END AS hidden_labor_share,
+  CASE WHEN tot <> 0 THEN 100 * abs(overhead) / tot ELSE 0.0 END AS overhead_share
+FROM t
+"""
+
+# Default common prices of profit_by_machine: sale, buy and overhead in $/lb.
+PROFIT_BY_MACHINE_SQL = f"""
+WITH b AS ({PROFIT_BASE_SQL}),
+u AS ({LABOR_UPLIFT_SQL}),
+k AS (SELECT site, machine_name, week_start FROM (
+        SELECT site, machine_name, week_start,
+               row_number() OVER (PARTITION BY site, machine_name ORDER BY week_start DESC) AS rn
+        FROM b WHERE machine_name <> 'ALL') WHERE rn <= 20)
+SELECT b.site, b.machine_name,
+  sum(b.output * {DEFAULT_PRICES[0]} - (b.input * {DEFAULT_PRICES[1]} + b.labor
+      + b.labor * coalesce(CASE WHEN u.available THEN u.uplift ELSE 0.0 END, 0.0) + b.output * {DEFAULT_PRICES[2]}))
+    AS profit,
+  count(*) AS weeks
+FROM b JOIN k USING (site, machine_name, week_start) LEFT JOIN u USING (site)
+GROUP BY b.site, b.machine_name
+"""

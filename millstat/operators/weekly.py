@@ -393,3 +393,17 @@ SELECT machine_name, site, output, mh AS machine_hours, CASE WHEN mh > 0 THEN om
        AS INTEGER) AS rank
 FROM g
 """
+
+TARGET_SCORECARD_SQL = f"""
+WITH w AS ({WEEKLY_ROLLUP_SUPPORT_SQL}), {_SITE_WEEK_RANKS_SQL},
+t AS (SELECT machine_name, weekly_target_lbs AS target FROM machines WHERE weekly_target_lbs IS NOT NULL),
+seen AS (SELECT DISTINCT w.site, w.machine_name, t.target FROM w JOIN t USING (machine_name)),
+g AS (SELECT seen.site, seen.machine_name, r.week_start, coalesce(w.output >= seen.target, false) AS hit
+      FROM seen JOIN r ON r.site = seen.site AND r.rk <= 8
+      LEFT JOIN w ON w.site = seen.site AND w.machine_name = seen.machine_name AND w.week_start = r.week_start),
+s AS (SELECT site, machine_name, list(hit ORDER BY week_start) AS hits,
+             CAST(count(*) FILTER (WHERE NOT hit) AS INTEGER) AS misses FROM g GROUP BY site, machine_name)
+SELECT site, machine_name, hits, misses,
+  CASE WHEN misses <= 1 THEN 'on_target' WHEN misses <= 3 THEN 'needs_attention' ELSE 'below_target' END AS status
+FROM s
+"""

@@ -90,3 +90,24 @@ def run_health(log: DataFrame, slow_seconds: float = 300.0) -> DataFrame:
               .when(~has | (F.col("pushed") & ~F.col("failed_report")), "ok").otherwise("warning"))
     return j.select("source", "run_no", "started_at", has.alias("has_summary"), status.alias("status"),
                     F.coalesce(F.col("runtime_s") > slow_seconds, F.lit(False)).alias("slow"))
+
+
+RUN_SESSIONS_SQL = """
+WITH l AS (SELECT DISTINCT source, line_no, line FROM run_log WHERE source LIKE '%weekly_update.log'),
+t AS (
+  SELECT *, try_strptime(regexp_extract(line, '^(\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2})', 1), '%Y-%m-%d %H:%M:%S')
+            + to_microseconds(CASE WHEN regexp_extract(line, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2},(\\d{1,3})', 1) <> ''
+                                   THEN CAST(rpad(regexp_extract(line, '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2},(\\d{1,3})', 1),
+                                                  3, '0') AS BIGINT) * 1000 ELSE 0 END) AS ts,
+         line LIKE '%INFO%' AND line LIKE '%==== START%' AS is_start
+  FROM l),
+s AS (SELECT *, sum(CASE WHEN is_start THEN 1 ELSE 0 END) OVER (PARTITION BY source ORDER BY line_no
+                                                             ROWS UNBOUNDED PRECEDING) AS run_no FROM t),
+g AS (SELECT source, CAST(run_no AS INTEGER) AS run_no, max(ts) FILTER (WHERE is_start) AS started_at,
+             (list(ts ORDER BY line_no DESC) FILTER (WHERE line LIKE '%==== END%'))[1] AS ended_at,
+             count(*) AS lines, count(*) FILTER (WHERE line LIKE '%WARNING%') AS warnings
+      FROM s WHERE run_no > 0 GROUP BY source, run_no)
+SELECT source, run_no, started_at, ended_at, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS runtime_s,
+       lines, warnings
+FROM g
+"""

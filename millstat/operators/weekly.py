@@ -407,3 +407,18 @@ SELECT site, machine_name, hits, misses,
   CASE WHEN misses <= 1 THEN 'on_target' WHEN misses <= 3 THEN 'needs_attention' ELSE 'below_target' END AS status
 FROM s
 """
+
+OUTPUT_FORECAST_SQL = f"""
+WITH s AS ({TARGET_VS_ACTUAL_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY site, machine_name ORDER BY week_start DESC) AS rn,
+             count(*) OVER (PARTITION BY site, machine_name) AS cnt FROM s),
+p AS (SELECT * FROM r WHERE rn <= 8 AND cnt >= 4),
+f AS (SELECT site, machine_name, min(week_start) AS first_week FROM p GROUP BY ALL),
+x AS (SELECT p.site, p.machine_name, f.first_week, CAST(p.week_start - f.first_week AS DOUBLE) AS x, p.output
+      FROM p JOIN f USING (site, machine_name)),
+fit AS (SELECT site, machine_name, first_week, regr_slope(output, x) AS b, regr_intercept(output, x) AS a,
+               count(*) AS n FROM x GROUP BY ALL),
+steps AS (SELECT site, machine_name, first_week, a, b, unnest(generate_series(0, n + 3)) AS i FROM fit)
+SELECT site, machine_name, CAST(first_week + CAST(7 * i AS INTEGER) AS DATE) AS week_start, a + b * (7.0 * i) AS forecast
+FROM steps
+"""

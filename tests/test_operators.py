@@ -232,3 +232,25 @@ def test_validation_deltas_report_moved_counters(spark):
          ("s", dt.datetime(2026, 1, 12), "blank_operator_rows", 1, True)], SCHEMAS["check_history"])
     row = one(production.validation_deltas(counts, hist))
     assert (row["metric"], row["previous"], row["current"], row["delta"]) == ("blank_operator_rows", 356, 368, 12)
+
+
+def test_latest_delivery_ties_on_time_go_to_greater_path(spark):
+    same = dt.datetime(2026, 5, 1)
+    e = entries(spark, [{"source_path": "reports/a.xlsx", "delivered_at": same, "actual_output": 1.0},
+                        {"source_path": "reports/b.xlsx", "delivered_at": same, "actual_output": 2.0},
+                        {"source_path": "reports/b.xlsx", "delivered_at": same, "actual_output": 3.0, "sheet": "Tue"}])
+    got = sorted(r["actual_output"] for r in cur.current_entries(e).collect())
+    assert got == [2.0, 3.0]
+
+
+def test_crew_allocation_ignores_blank_crews_of_every_shape(spark):
+    e = entries(spark, [{"operator": ","}, {"operator": " ,\t, "}, {"operator": ""}, {"operator": None},
+                        {"operator": "\tann\t", "actual_output": 10.0}])
+    got = [(r["operator_name"], r["crew"], r["output"]) for r in crew.crew_allocation(cur.current_rows(e)).collect()]
+    assert got == [("Ann", 1, 10.0)]
+
+
+def test_half_even_rounding_on_decimal_value(spark):
+    df = spark.createDataFrame([(19.59 * 61.5,), (2.675,), (0.125,), (-1.005,)], "x double")
+    got = [r[0] for r in df.select(C.round_half_even("x", 2)).collect()]
+    assert got == [1204.78, 2.68, 0.12, -1.0]

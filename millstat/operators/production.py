@@ -268,3 +268,37 @@ CHANGED_FILES_SQL = """
 SELECT source_path, min(site) AS site, max(delivered_at) AS delivered_at, 'full' AS mode
 FROM shift_entries GROUP BY source_path
 """
+
+VALIDATION_COUNTS_SQL = f"""
+WITH {cur.CURRENT_ROWS_SQL},
+um AS ({quality.UNMAPPED_PRODUCTS_SQL}),
+mo AS ({quality.MISSING_OPERATORS_SQL}),
+da AS ({quality.DUPLICATE_AUDIT_SQL}),
+vr AS ({quality.VALUE_RULES_SQL}),
+oa AS ({quality.OUTPUT_ANOMALIES_SQL}),
+uo AS ({ros.UNMATCHED_OPERATORS_SQL}),
+wm AS ({quality.WEEKDAY_MISMATCHES_SQL}),
+f AS (
+  SELECT site, 'total_rows' AS metric, count(*) AS value FROM curd GROUP BY site
+  UNION ALL SELECT site, 'unmapped_products', sum(rows) FROM um GROUP BY site
+  UNION ALL SELECT site, 'blank_operator_rows', sum(rows) FROM mo GROUP BY site
+  UNION ALL SELECT site, 'duplicate_rows', sum(extra_copies) FROM da GROUP BY site
+  UNION ALL SELECT site, 'value_rule_findings', count(*) FROM vr GROUP BY site
+  UNION ALL SELECT site, 'output_anomalies', count(*) FROM oa GROUP BY site
+  UNION ALL SELECT site, 'unmatched_operators', count(*) FROM uo GROUP BY site
+  UNION ALL SELECT site, 'active_unmatched_operators', count(*) FILTER (WHERE active) FROM uo GROUP BY site
+  UNION ALL SELECT site, 'weekday_mismatches', sum(rows) FROM wm GROUP BY site
+),
+g AS (SELECT s.site, m.metric FROM (SELECT DISTINCT site FROM curd) s,
+        (VALUES {", ".join(f"('{m}')" for m in VALIDATION_METRICS)}) m(metric))
+SELECT g.site, g.metric, CAST(coalesce(f.value, 0) AS BIGINT) AS value FROM g LEFT JOIN f USING (site, metric)
+"""
+
+VALIDATION_DELTAS_SQL = f"""
+WITH c AS ({VALIDATION_COUNTS_SQL}),
+lr AS (SELECT site, max(run_at) AS run_at FROM check_history WHERE NOT blocked GROUP BY site),
+b AS (SELECT h.site, h.metric, max(h.value) AS previous FROM check_history h JOIN lr USING (site, run_at)
+      WHERE NOT h.blocked GROUP BY h.site, h.metric)
+SELECT c.site, c.metric, b.previous, c.value AS current, c.value - b.previous AS delta
+FROM c JOIN b USING (site, metric) WHERE b.previous <> c.value
+"""

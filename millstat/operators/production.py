@@ -302,3 +302,19 @@ b AS (SELECT h.site, h.metric, max(h.value) AS previous FROM check_history h JOI
 SELECT c.site, c.metric, b.previous, c.value AS current, c.value - b.previous AS delta
 FROM c JOIN b USING (site, metric) WHERE b.previous <> c.value
 """
+
+GROWTH_GUARD_SQL = f"""
+WITH old_entries AS (SELECT * FROM shift_entries WHERE delivered_at < TIMESTAMP '2026-12-01 00:00:00'),
+po AS ({PRODUCTION_TABLE_SQL.replace("shift_entries", "old_entries")}),
+pn AS ({PRODUCTION_TABLE_SQL}),
+no AS ({daily.NOTES_TABLE_SQL.replace("shift_entries", "old_entries")}),
+nn AS ({daily.NOTES_TABLE_SQL}),
+o AS (SELECT site, 'production' AS kind, count(*) AS n FROM po GROUP BY site
+      UNION ALL SELECT site, 'notes', count(*) FROM no GROUP BY site),
+w AS (SELECT site, 'production' AS kind, count(*) AS n FROM pn GROUP BY site
+      UNION ALL SELECT site, 'notes', count(*) FROM nn GROUP BY site),
+j AS (SELECT site, kind, coalesce(o.n, 0) AS old_rows, coalesce(w.n, 0) AS new_rows FROM o FULL JOIN w USING (site, kind))
+SELECT site, kind, old_rows, new_rows, CASE WHEN old_rows <> 0 THEN new_rows / old_rows END AS ratio,
+  old_rows = 0 OR new_rows / old_rows >= CASE kind WHEN 'notes' THEN 0.5 ELSE 0.9 END AS passed
+FROM j
+"""

@@ -111,3 +111,25 @@ SELECT source, run_no, started_at, ended_at, (epoch_us(ended_at) - epoch_us(star
        lines, warnings
 FROM g
 """
+
+RUN_HEALTH_SQL = f"""
+WITH rs AS ({RUN_SESSIONS_SQL}),
+l AS (SELECT DISTINCT source, line_no, line FROM run_log WHERE source LIKE '%stdout.log'),
+h AS (SELECT *, regexp_full_match(line, '=== run [0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}} ===') AS is_h FROM l),
+s AS (SELECT *, sum(CASE WHEN is_h THEN 1 ELSE 0 END) OVER (PARTITION BY source ORDER BY line_no
+                                                         ROWS UNBOUNDED PRECEDING) AS sn FROM h),
+per AS (SELECT source, sn,
+               max(try_strptime(regexp_extract(line, '^=== run ([0-9-]+ [0-9:]+) ===$', 1), '%Y-%m-%d %H:%M'))
+                 FILTER (WHERE is_h) AS minute,
+               bool_or(NOT is_h AND line LIKE '%pushed: yes%') AS pushed,
+               bool_or(NOT is_h AND starts_with(line, 'failed report')) AS failed_report
+        FROM s WHERE sn > 0 GROUP BY source, sn),
+sm AS (SELECT regexp_extract(source, '^(.*)/[^/]*$', 1) AS folder, minute, bool_or(pushed) AS pushed,
+              bool_or(failed_report) AS failed_report FROM per GROUP BY ALL),
+r AS (SELECT *, regexp_extract(source, '^(.*)/[^/]*$', 1) AS folder, date_trunc('minute', started_at) AS minute FROM rs)
+SELECT r.source, r.run_no, r.started_at, sm.folder IS NOT NULL AS has_summary,
+  CASE WHEN r.ended_at IS NULL THEN 'failed'
+       WHEN sm.folder IS NULL OR (sm.pushed AND NOT sm.failed_report) THEN 'ok' ELSE 'warning' END AS status,
+  coalesce(r.runtime_s > 300, false) AS slow
+FROM r LEFT JOIN sm ON sm.folder = r.folder AND sm.minute = r.minute
+"""

@@ -106,3 +106,16 @@ curd AS (
   FROM cur
 )
 """
+
+# Batch form of the per-slice delivery state kept by the slice stream.
+SLICE_STATE_SQL = """
+WITH f AS (SELECT site, line, week_start, shift, source_path, max(delivered_at) AS delivered_at, count(*) AS n
+           FROM shift_entries GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY site, line, week_start, shift
+                                   ORDER BY delivered_at DESC, source_path DESC) AS rn,
+             count(*) OVER (PARTITION BY site, line, week_start, shift) AS deliveries,
+             max(delivered_at) OVER (PARTITION BY site, line, week_start, shift) AS last_delivered_at
+      FROM f)
+SELECT site, line, week_start, shift, source_path AS current_path, deliveries, n AS rows, last_delivered_at
+FROM r WHERE rn = 1
+"""

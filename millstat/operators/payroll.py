@@ -404,3 +404,17 @@ SELECT per.site, per.period_start, per.period_end, ms.machine_name, coalesce(cr.
        coalesce(cr.ch, 0.0) AS clock_hours, coalesce(cr.workers, []::VARCHAR[]) AS workers
 FROM per JOIN ms USING (site) LEFT JOIN cr USING (site, period_start, period_end, machine_name)
 """
+
+PERIOD_REPORT_SQL = f"""
+WITH rc AS ({PAYROLL_RECONCILIATION_SQL}),
+ma AS ({MACHINE_ATTRIBUTION_SQL}),
+e AS (SELECT site, period_start, period_end,
+             list_sort(list({{'employee_name': employee_name, 'clock_total': clock_total}})) AS employees
+      FROM rc GROUP BY ALL),
+m AS (SELECT site, period_start, period_end,
+             list_sort(list({{'machine': machine_name, 'workers': list_sort(workers)}})) AS machines
+      FROM ma GROUP BY ALL)
+SELECT e.site, e.period_start, e.period_end, e.employees,
+       coalesce(m.machines, []::STRUCT(machine VARCHAR, workers VARCHAR[])[]) AS machines
+FROM e LEFT JOIN m USING (site, period_start, period_end)
+"""

@@ -422,3 +422,30 @@ steps AS (SELECT site, machine_name, first_week, a, b, unnest(generate_series(0,
 SELECT site, machine_name, CAST(first_week + CAST(7 * i AS INTEGER) AS DATE) AS week_start, a + b * (7.0 * i) AS forecast
 FROM steps
 """
+
+SITE_WEEK_REPORT_SQL = f"""
+WITH w AS ({WEEKLY_ROLLUP_SQL}),
+ra AS ({RUNNING_AVERAGES_SQL}),
+tva AS ({TARGET_VS_ACTUAL_SQL}),
+sc AS ({TARGET_SCORECARD_SQL}),
+{CURRENT_ROWS_SQL},
+p AS (SELECT site, machine_name, week_start, operator,
+             nullif(regexp_replace(output_product, '^\\s+|\\s+$', '', 'g'), '') AS tp FROM curd),
+f AS (SELECT p.*, coalesce(t.target, p.tp) AS product
+      FROM p LEFT JOIN product_lookup t ON t.kind = 'typo' AND t.name = p.tp),
+cnt AS (SELECT f.site, f.machine_name, f.week_start,
+               count(*) FILTER (WHERE f.operator IS NULL OR regexp_replace(f.operator, '\\s+', '', 'g') = '')
+                 AS blank_operator_rows,
+               count(*) FILTER (WHERE f.product IS NOT NULL AND c.name IS NULL) AS unmapped_product_rows
+        FROM f LEFT JOIN product_lookup c ON c.kind = 'category' AND c.name = f.product
+        GROUP BY f.site, f.machine_name, f.week_start),
+lt AS (SELECT w.* FROM w JOIN (SELECT site, max(week_start) AS week_start FROM w GROUP BY site) m USING (site, week_start))
+SELECT lt.site, lt.machine_name, lt.week_start, lt.output, lt.output_per_machine_hour, lt.cost_per_pound,
+  ra.output_ra, tva.target, tva.hit, sc.misses,
+  coalesce(cnt.blank_operator_rows, 0) AS blank_operator_rows, coalesce(cnt.unmapped_product_rows, 0) AS unmapped_product_rows
+FROM lt
+LEFT JOIN ra USING (site, machine_name, week_start)
+LEFT JOIN tva USING (site, machine_name, week_start)
+LEFT JOIN sc USING (site, machine_name)
+LEFT JOIN cnt USING (site, machine_name, week_start)
+"""

@@ -151,7 +151,7 @@ def unattributed_output(rows: DataFrame, recent_days: int = 84) -> DataFrame:
 
 
 def output_without_hours(rows: DataFrame, recent_days: int = 56) -> DataFrame:
-    recent = _recent(rows.filter(F.col("actual_output") > 0), recent_days)
+    recent = _recent(rows, recent_days).filter(F.col("actual_output") > 0)
     bad = ~C.hours_in_day("machine_hours")
     per_shift = recent.groupBy("site", "shift").agg(
         F.count_if(bad).alias("_bad_rows"),
@@ -371,3 +371,19 @@ SELECT s.site, count(r.reason) > 0 AS blocked,
        coalesce(list_sort(list(r.reason) FILTER (WHERE r.reason IS NOT NULL)), []::VARCHAR[]) AS reasons
 FROM sites s LEFT JOIN reasons r USING (site) GROUP BY s.site
 """
+
+OUTPUT_WITHOUT_HOURS_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+m AS (SELECT site, max(run_date) AS mx FROM curd GROUP BY site),
+r AS (SELECT c.site, c.shift, c.actual_output, NOT (c.machine_hours > 0 AND c.machine_hours <= 24) AS bad
+      FROM curd c JOIN m USING (site) WHERE c.run_date >= m.mx - 56 AND c.actual_output > 0),
+ps AS (SELECT site, shift, count(*) FILTER (WHERE bad) AS br,
+              coalesce(sum(actual_output) FILTER (WHERE bad), 0.0) AS bo, sum(actual_output) AS o
+       FROM r GROUP BY site, shift),
+w AS (SELECT site, shift, bo FROM (
+        SELECT *, row_number() OVER (PARTITION BY site ORDER BY bo DESC, shift) AS rn FROM ps) WHERE rn = 1),
+s AS (SELECT site, sum(br) AS bad_rows, sum(bo) AS bad_output, sum(o) AS total FROM ps GROUP BY site)
+SELECT s.site, CAST(s.bad_rows AS BIGINT) AS bad_rows, s.bad_output, 100 * s.bad_output / s.total AS pct,
+       w.shift AS worst_shift, w.bo AS worst_shift_output
+FROM s JOIN w USING (site) WHERE s.bad_rows > 0
+"""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstat.llm import line_dedup, ngram_join, packing, quality_rules, quality_votes, source_mixing, token_codes, vector_dedup
+from millstat.llm import line_dedup, lm_scores, ngram_join, packing, quality_rules, quality_votes, source_mixing, token_codes, vector_dedup
 from millstat.llm.storage import new_path
 
 
@@ -72,3 +72,11 @@ def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without later copies of repeated runs of 50 words or more."""
     result = line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))
     return result.select("row.doc_id", "text", "n_lines", "n_removed")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document, learnt from nine tenths of them."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("learnt"))
+    # Id 50256 ends a text in this vocabulary, and no text contains it.
+    scores = lm_scores.text_scores(documents, "learnt", vocabulary("byte_bpe_50k.json"), end_id=50256)
+    return scores.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

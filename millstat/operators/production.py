@@ -105,7 +105,13 @@ def growth_guard(entries: DataFrame, lookup: DataFrame, cutoff: dt.datetime = dt
             "kind", F.lit("notes"))
         return prod.unionByName(notes)
 
-    j = counts(old_entries, "old_rows").join(counts(entries, "new_rows"), ["site", "kind"], "full")
+    # Both kinds for every site of either version: a site without notes has 0 of them.
+    both = counts(old_entries, "old_rows").unionByName(counts(entries, "new_rows"), allowMissingColumns=True)
+    kinds = ("production", "notes")
+    sites = both.groupBy("site").agg(*[F.sum(F.when(F.col("kind") == k, F.col(c))).alias(f"{k}_{c}")
+                                       for k in kinds for c in ("old_rows", "new_rows")])
+    j = sites.select("site", F.inline(F.array(*[F.struct(
+        F.lit(k).alias("kind"), F.col(f"{k}_old_rows").alias("old_rows"), F.col(f"{k}_new_rows").alias("new_rows")) for k in kinds])))
     old = F.coalesce("old_rows", F.lit(0)).cast("bigint")
     new = F.coalesce("new_rows", F.lit(0)).cast("bigint")
     ratio = F.when(old != 0, new / old)
@@ -313,7 +319,9 @@ o AS (SELECT site, 'production' AS kind, count(*) AS n FROM po GROUP BY site
       UNION ALL SELECT site, 'notes', count(*) FROM no GROUP BY site),
 w AS (SELECT site, 'production' AS kind, count(*) AS n FROM pn GROUP BY site
       UNION ALL SELECT site, 'notes', count(*) FROM nn GROUP BY site),
-j AS (SELECT site, kind, coalesce(o.n, 0) AS old_rows, coalesce(w.n, 0) AS new_rows FROM o FULL JOIN w USING (site, kind))
+k AS (SELECT * FROM (SELECT site FROM o UNION SELECT site FROM w) CROSS JOIN (VALUES ('production'), ('notes')) v(kind)),
+j AS (SELECT site, kind, coalesce(o.n, 0) AS old_rows, coalesce(w.n, 0) AS new_rows
+      FROM k LEFT JOIN o USING (site, kind) LEFT JOIN w USING (site, kind))
 SELECT site, kind, old_rows, new_rows, CASE WHEN old_rows <> 0 THEN new_rows / old_rows END AS ratio,
   old_rows = 0 OR new_rows / old_rows >= CASE kind WHEN 'notes' THEN 0.5 ELSE 0.9 END AS passed
 FROM j

@@ -10,25 +10,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millstat.sources import Tables
+from millstat.sources.sinks import is_folder, path_exists
+from millstat.sources.tables import table_path
 from millstat.streaming import jobs
 from millstat.streaming.batches import job_root
 
 
+def landing(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Where a table's files arrive, and their names: a table is a folder of part files or a single file."""
+    path = table_path(tables_dir, name)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    return (path, "*.parquet") if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def slice_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_root(spark, "slice_stream_merge")
-    jobs.run_slice_merge(spark, tables_dir, out, glob="shift_entries.parquet")
+    folder, names = landing(spark, tables_dir, "shift_entries")
+    jobs.run_slice_merge(spark, folder, out, glob=names)
     return jobs.slice_state(spark, out)
 
 
 def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_root(spark, "workbook_stream_ingest")
-    jobs.run_workbook_ingest(spark, tables_dir, Tables(spark, tables_dir).machines, out, glob="sheet_rows.parquet")
+    folder, names = landing(spark, tables_dir, "sheet_rows")
+    jobs.run_workbook_ingest(spark, folder, Tables(spark, tables_dir).machines, out, glob=names)
     return jobs.workbook_state(spark, out)
 
 
 def report_stream_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_root(spark, "report_stream_routing")
-    jobs.run_report_routing(spark, tables_dir, out, glob="report_attachments.parquet")
+    folder, names = landing(spark, tables_dir, "report_attachments")
+    jobs.run_report_routing(spark, folder, out, glob=names)
     return jobs.routing_state(spark, out)
 
 
@@ -39,6 +52,6 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     out = job_root(spark, "incremental_refresh")
-    jobs.run_incremental_refresh(spark, tables_dir, t.product_lookup, t.payroll_rows, t.roster, out,
-                                 glob="shift_entries.parquet")
+    folder, names = landing(spark, tables_dir, "shift_entries")
+    jobs.run_incremental_refresh(spark, folder, t.product_lookup, t.payroll_rows, t.roster, out, glob=names)
     return jobs.refresh_log(spark, out)

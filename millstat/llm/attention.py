@@ -22,10 +22,11 @@ class AttentionModel:
         share = counts + 0.1
         order = np.argsort(-share, kind="stable")
         self.classes = np.empty(len(counts), np.int64)
-        self.classes[order[:OWN]] = np.arange(OWN)
+        own, others = order[:OWN], order[OWN:]
+        self.classes[own] = np.arange(len(own))
         # The others are dealt out by frequency, so that ids of one class are about as common.
-        mass = np.cumsum(share[order[OWN:]])
-        self.classes[order[OWN:]] = OWN + np.minimum(mass / mass[-1] * (CLASSES - OWN), CLASSES - OWN - 1).astype(np.int64)
+        mass = np.cumsum(share[others]) / share[others].sum()
+        self.classes[others] = OWN + np.minimum(mass * (CLASSES - OWN), CLASSES - OWN - 1).astype(np.int64)
         total = np.bincount(self.classes, share, CLASSES)
         self.inside = np.log(share / total[self.classes])
         # Common ids have a vector each; rare ones share the last few.
@@ -33,7 +34,7 @@ class AttentionModel:
         self.rows[order] = np.where(np.arange(len(counts)) < ROWS - 64, np.arange(len(counts)), ROWS - 64 + np.arange(len(counts)) % 64)
         tables = {name: draw.normal(0, 0.1, (ROWS, WIDTH)) for name in ("own", "query", "key", "value")}
         self.weights = {k: v.astype(np.float32) for k, v in (tables | {
-            "near": np.zeros(NEW + BEFORE), "out": draw.normal(0, 0.1, (WIDTH, CLASSES)), "bias": np.log(total / total.sum())}).items()}
+            "near": np.zeros(NEW + BEFORE), "out": draw.normal(0, 0.1, (WIDTH, CLASSES)), "bias": np.log(np.maximum(total / total.sum(), 1e-12))}).items()}
         distance = np.arange(BEFORE, BEFORE + NEW)[:, None] - np.arange(BEFORE + NEW)
         self._causal, self._distance = distance >= 0, np.maximum(distance, 0)
 

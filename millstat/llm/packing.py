@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from millstat.llm.storage import stored
 from millstat.llm.tokens import encoded
 
-PIECES = "task int, nth long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
+PIECES = "task int, nth long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -93,7 +93,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: i
             for doc, ids in zip(batch.column(0).to_pylist(), encoded(texts, vocabulary, end_id)):
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
-                    rows.append((task, nth, doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), piece))
+                    rows.append((task, nth, doc, start, len(piece), zlib.crc32(piece), len(ids), piece.tobytes()))
                     nth, size = nth + 1, size + len(piece)
                 if size > 1 << 21:
                     yield _piece_batch(rows)
@@ -105,16 +105,16 @@ def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: i
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
-    *columns, ids = zip(*rows)
-    offsets = np.concatenate([[0], np.cumsum(columns[4])]).astype(np.int32)
-    arrays = [pa.array(c, pa.int32() if i == 0 else pa.int64()) for i, c in enumerate(columns)]
-    arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32))))
-    return pa.RecordBatch.from_arrays(
-        arrays, ["task", "nth", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+    kinds = [pa.int32(), *[pa.int64()] * 6, pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                      ["task", "nth", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
 
 def packed_sequences(documents: DataFrame, vocabulary: str, end_id: int, capacity: int = 4096) -> DataFrame:
-    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, ids, sequence_id, offset."""
+    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, ids, sequence_id, offset.
+
+    ``ids`` holds the piece's tokens as little-endian unsigned 32-bit numbers.
+    """
     pieces = stored(token_pieces(documents, vocabulary, end_id, capacity), "token-pieces")
     # Ranks among pieces of equal length: inside a task first, then shifted by the tasks before it.
     counts = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import functools
 import re
+import string
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -13,36 +15,49 @@ import numpy as np
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WITH_SPACES = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]")
 _WORDS_ONLY = re.compile(rf"[^{_WHITE}]+")
-# Words held by a worker; at this size the memory is let go and filled anew. It changes no result.
+# Letters of one kind are never cut by a tokenizer's pattern, nor joined with the marks that follow them. An apostrophe
+# may belong to what stands behind it, so words with one are left to the tokenizer as a whole.
+_PLAIN_WORD = re.compile(r"( ?)([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+# Pieces held by a worker; at this size the memory is let go and filled anew. It changes no result.
 _HELD = 400_000
 
 
-class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids."""
+class TextEncoder(dict):
+    """Encodes texts as little-endian unsigned 32-bit ids; as a dict, it holds the ids of the pieces met so far."""
 
     def __init__(self, vocabulary: str):
         """``vocabulary`` is the text of a ``tokenizers`` JSON file."""
         from tokenizers import Tokenizer
 
-        self._model = Tokenizer.from_str(vocabulary)
-        self._model.encode_special_tokens = True
-        self._held: dict[str, bytes] = {}
+        super().__init__()
+        self._model = model = Tokenizer.from_str(vocabulary)
+        model.encode_special_tokens = True
         # A vocabulary that keeps white space gives a blank text ids.
-        self._pieces = _WITH_SPACES if self._model.encode("\n\n", add_special_tokens=False).ids else _WORDS_ONLY
+        self._pieces = _WITH_SPACES if model.encode("\n\n", add_special_tokens=False).ids else _WORDS_ONLY
+        # Plain words can go straight to the merges if all that happens to them before is a change of case.
+        letters = string.ascii_letters
+        normal = model.normalizer.normalize_str(letters) if model.normalizer else letters
+        cut = [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(f" {normal}")] if model.pre_tokenizer else []
+        added = any(token.content.strip().isalpha() for token in model.get_added_tokens_decoder().values())
+        self._direct = normal in (letters, letters.lower()) and len(cut) == 1 and cut[0].endswith(normal) and not added
+        self._lower, self._blank = normal != letters, cut[0][:-len(normal)] if self._direct else ""
+        self._merge = model.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > _HELD:
+            self.clear()
+        word = _PLAIN_WORD.fullmatch(piece) if self._direct else None
+        if word:
+            blank, letters, marks = word.groups()
+            ids = [t.id for t in self._merge((self._blank if blank else "") + (letters.lower() if self._lower else letters))]
+            found = array("I", ids).tobytes() + (self[marks] if marks else b"")
+        else:
+            found = array("I", self._model.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = found
+        return found
 
     def encode(self, text: str | None) -> bytes:
-        pieces = self._pieces.findall(text or "")
-        held = self._held
-        try:
-            return b"".join([held[p] for p in pieces])
-        except KeyError:
-            pass
-        if len(held) > _HELD:
-            held.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in held]
-        for piece, got in zip(new, self._model.encode_batch_fast(new, add_special_tokens=False)):
-            held[piece] = np.asarray(got.ids, "<u4").tobytes()
-        return b"".join([held[p] for p in pieces])
+        return b"".join(map(self.__getitem__, self._pieces.findall(text or "")))
 
 
 @functools.lru_cache(maxsize=2)

@@ -14,6 +14,7 @@ from millstat.llm import (chat_windows, line_dedup, lm_scores, ngram_join, packi
                           source_mixing, token_codes, vector_dedup)
 from millstat.llm.attention import AttentionModel
 from millstat.llm.storage import new_path, stored
+from millstat.llm.tokens import TextEncoder
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -105,6 +106,22 @@ def test_token_store_round_trip(spark, docs, vocabulary):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_encode_like_whole_texts(vocabulary, name):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        text = file.read()
+    model, encoder = Tokenizer.from_str(text), TextEncoder(text)
+    model.encode_special_tokens = True
+    # Made up: marks around, inside and between words, contractions, digits, other scripts, and odd white space.
+    for odd in ("Don't STOP, (now)!? it's_fine", "a1b22 c3.d", "  two  blanks \n\n\tend ", "\u00c9t\u00e9 na\u00efve e\u0301 \u4f60\u597d", "<s> </s> x<|end|>",
+                "'s 't'll", "word'", "a\u00a0b\u2003c", "", BASE):
+        wanted = model.encode(odd, add_special_tokens=False).ids
+        for _ in range(2):
+            assert np.frombuffer(encoder.encode(odd), "<u4").tolist() == wanted
+
+
 def test_closest_fill_is_the_best_subset():
     assert sum(k * n for k, n in packing.closest_fill({7: 1, 5: 2, 3: 1}, 12).items()) == 12
     assert packing.closest_fill({9: 3}, 10) == {9: 1}
@@ -112,7 +129,7 @@ def test_closest_fill_is_the_best_subset():
 
 def test_packed_pieces_cover_every_token_once(docs, vocabulary):
     rows = packing.packed_sequences(docs, vocabulary, end_id=2, capacity=64).toPandas()
-    assert (rows["ids"].map(len) == rows["length"]).all()
+    assert (rows["ids"].map(len) == 4 * rows["length"]).all()
     rows = rows.sort_values(["sequence_id", "offset"])
     assert (rows.groupby("sequence_id")["length"].cumsum() - rows["length"] == rows["offset"]).all()
     assert rows.groupby("sequence_id")["length"].sum().max() <= 64

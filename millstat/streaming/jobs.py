@@ -117,38 +117,43 @@ def run_incremental_refresh(spark: SparkSession, landing: str, lookup: DataFrame
     """Keep the production table current as deliveries arrive.
 
     Per batch: store the delivered rows under (week_start, shift, batch_id),
-    rebuild the (week_start, shift) partitions the batch touches from every
-    stored delivery of those partitions only (later files replace their
-    slices), run the publish gate on that candidate, and overwrite those
-    partitions of the published table for sites that pass. Blocked sites keep
-    their published rows. Every batch logs one row per site it touched.
+    run the publish gate on all stored deliveries of the sites concerned, rebuild
+    the (week_start, shift) partitions the batch touches (later files replace
+    their slices), and overwrite those partitions of the published table for
+    sites that pass. Blocked sites keep their published rows, and their partitions
+    are noted and tried again with every later batch until the site passes. Every
+    batch logs one row per site it touched.
     """
     stream = stream_files(spark, landing, SCHEMAS["shift_entries"], glob, max_files_per_trigger)
     entries_dir = os.path.join(out_dir, "entries")
     table_dir = os.path.join(out_dir, "production")
+    pending_dir = os.path.join(out_dir, "pending")
     log_dir = os.path.join(out_dir, "log")
+    slices = ["site", "week_start", "shift"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch overwrites exactly the partitions it wrote before.
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("week_start", "shift", "batch_id")
          .parquet(entries_dir))
-        # The touched partition keys are bounded by weeks x shifts, so they are
-        # listed on the driver and prune the stored deliveries at the scan.
-        touched = [(r["week_start"], r["shift"]) for r in batch.select("week_start", "shift").distinct().collect()]
-        if not touched:
+        held = read_or_empty(spark, pending_dir, "site STRING, week_start DATE, shift STRING, batch_id BIGINT")
+        held = held.filter(F.col("batch_id") == batch_id - 1).select(*slices)
+        touched = batch.select(*slices).unionByName(held).distinct().checkpoint()
+        # The weeks of a batch are few; as a list they prune the stored deliveries at the scan.
+        weeks = [r["week_start"] for r in touched.select("week_start").distinct().collect()]
+        if not weeks:
             return
-        weeks = sorted({w for w, _ in touched})
-        keys = spark.createDataFrame(touched, "week_start DATE, shift STRING")
         stored = (spark.read.schema(SCHEMAS["shift_entries"] + ", batch_id INT").parquet(entries_dir)
-                  .filter(F.col("week_start").isin(weeks)).join(keys, ["week_start", "shift"], "left_semi")
+                  .join(touched.select("site").distinct(), "site", "left_semi")
                   .drop("batch_id").dropDuplicates(["entry_id"]))
-        candidate = prod.production_table(stored, lookup)
         rows = cur.current_rows(stored)
         raw = cur.with_run_date(cur.current_entries(stored))
         gate = prod.publish_gate(rows, raw, lookup, payroll, roster, stored.select("site"), as_of=as_of).checkpoint()
         blocked = gate.filter("blocked").select("site")
-        replace_partitions(candidate, blocked, table_dir, ["week_start", "shift"])
+        write_batch(touched.join(blocked, "site", "left_semi"), pending_dir, batch_id)
+        due = stored.filter(F.col("week_start").isin(weeks)).join(touched, slices, "left_semi")
+        candidate = prod.production_table(due, lookup)
+        replace_partitions(candidate, touched.join(blocked, "site", "left_anti"), table_dir, ["week_start", "shift"])
         counts = candidate.groupBy("site").agg(F.count("*").alias("candidate_rows"))
         log = (gate.join(counts, "site", "left")
                .select("site", "blocked", "reasons",

@@ -131,3 +131,18 @@ def test_incremental_refresh_replaces_slices_and_respects_gate(spark, tmp_path):
     log = sorted((r["batch_id"], r["blocked"], r["published_rows"]) for r in jobs.refresh_log(spark, str(out)).collect())
     assert [b for _, b, _ in log] == [False, False, True]
     assert log[-1][2] == 0 and log[0][2] == 2
+
+    # Once the product is known, the next delivery of the site publishes the held one as well.
+    rules = lookup(spark, [("Mystery", "category", "Fiber - Bales"), ("Cardboard bales", "category", "Fiber - Bales")])
+    late = entries(spark, [{"source_path": "reports/b.xlsx", "shift": "3rd", "actual_output": 700.0, "operator": "Cy"}])
+    _land(spark, late.withColumn("entry_id", F.lit(300).cast("long")), str(landing), "d4.parquet")
+    jobs.run_incremental_refresh(spark, str(landing), rules, pay, ros, str(out))
+    got = sorted(r["actual_output"] for r in jobs.production_state(spark, str(out)).collect())
+    assert got == [100.0] * 5 + [700.0, 2000.0]
+
+    # A slice sent again with nothing but its totals leaves the table.
+    gone = entries(spark, [{"source_path": "reports/c.xlsx", "shift": "3rd", "input_item": "TOTALS",
+                            "delivered_at": dt.datetime(2026, 6, 2)}])
+    _land(spark, gone.withColumn("entry_id", F.lit(400).cast("long")), str(landing), "d5.parquet")
+    jobs.run_incremental_refresh(spark, str(landing), rules, pay, ros, str(out))
+    assert sorted(r["actual_output"] for r in jobs.production_state(spark, str(out)).collect()) == [100.0] * 5 + [2000.0]

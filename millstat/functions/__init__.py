@@ -1,5 +1,5 @@
-"""Reusable column expressions and join helpers."""
+"""Reusable column expressions."""
 
-from millstat.functions import columns, joins
+from millstat.functions import columns
 
-__all__ = ["columns", "joins"]
+__all__ = ["columns"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millstat.functions.joins import bounded_broadcast
 from millstat.operators.current import CURRENT_ROWS_SQL, LABOR_RATE
 from millstat.operators.payroll import LABOR_UPLIFT_SQL
 
@@ -61,7 +60,7 @@ def profit_scenarios(base: DataFrame, machines: DataFrame, uplift: DataFrame | N
     ``uplift`` (site, available, uplift) adds hidden labour; None disables it.
     """
     rows = base.filter(F.col("machine_name") != "ALL")
-    prices = bounded_broadcast(machines.select("machine_name", "sale_price", "buy_price", "overhead_per_lb"))
+    prices = machines.select("machine_name", "sale_price", "buy_price", "overhead_per_lb")
     rows = rows.join(prices, "machine_name", "left")
     options = [F.struct(F.lit("preset").alias("scenario"), F.col("sale_price").alias("_sale"),
                         F.col("buy_price").alias("_buy"), F.col("overhead_per_lb").alias("_over"))]

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
-from millstat.functions.joins import bounded_broadcast
 from millstat.operators.current import CURRENT_ROWS_SQL
 
 DEFAULT_AS_OF = dt.date(2027, 1, 11)
@@ -33,7 +32,7 @@ def with_product_category(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     Matching is exact and case-sensitive. The lookup is a small rules table and
     is broadcast behind a row-count check.
     """
-    rules = bounded_broadcast(lookup.select("name", "kind", "target"))
+    rules = lookup.select("name", "kind", "target")
     typos = rules.filter(F.col("kind") == "typo").select(F.col("name").alias("_tn"), F.col("target").alias("_tt"))
     cats = rules.filter(F.col("kind") == "category").select(F.col("name").alias("_cn"),
                                                             F.col("target").alias("category"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
-from millstat.functions.joins import bounded_broadcast
 from millstat.operators.current import CURRENT_ROWS_SQL, LABOR_RATE, is_active, support_output
 
 WEEKLY_METRICS = ["output", "machine_hours", "man_hours", "labor_cost", "total_expense",
@@ -99,7 +98,7 @@ def _latest_week_per_site(weekly: DataFrame) -> DataFrame:
 def utilization(weekly: DataFrame, machines: DataFrame) -> DataFrame:
     """Latest-week utilisation of tracked machines against weekly capacity, with bands."""
     latest = weekly.join(_latest_week_per_site(weekly), ["site", "week_start"], "left_semi")
-    cap = bounded_broadcast(tracked_machines(machines))
+    cap = tracked_machines(machines)
     pct = F.when(F.col("capacity_hours") > 0,
                  C.round_half_up(F.lit(100.0) * F.col("machine_hours") / F.col("capacity_hours"), 1)
                  ).otherwise(F.lit(0.0))
@@ -117,7 +116,7 @@ def target_vs_actual(weekly_support: DataFrame, machines: DataFrame) -> DataFram
     The 'ALL' target is the sum of every configured target, while its output
     sums the tracked machines only.
     """
-    tracked = bounded_broadcast(tracked_machines(machines).select("machine_name", "target"))
+    tracked = tracked_machines(machines).select("machine_name", "target")
     per_machine = weekly_support.select("site", "machine_name", "week_start", "output").join(tracked, "machine_name")
     total_target = machines.select(F.sum("weekly_target_lbs")).scalar()
     all_rows = (per_machine.groupBy("site", "week_start").agg(F.sum("output").alias("output"))
@@ -140,7 +139,7 @@ def target_scorecard(weekly_support: DataFrame, machines: DataFrame, lookback: i
 
     A week in which the machine has no row counts as a miss.
     """
-    tracked = bounded_broadcast(tracked_machines(machines).select("machine_name", "target"))
+    tracked = tracked_machines(machines).select("machine_name", "target")
     weeks = last_site_weeks(weekly_support, lookback).select("site", "week_start")
     seen = weekly_support.select("site", "machine_name").distinct().join(tracked, "machine_name")
     # At most `lookback` weeks per tracked machine of a site: a bounded expansion.

@@ -47,21 +47,6 @@ SCHEMAS = {
 }
 
 
-# Fact tables that grow with the data. A store written as one large file (or
-# one row group) reads as a single task, which would serialise every narrow
-# step before the first shuffle; such reads are spread over the cluster's
-# cores. Stores already split into many files are read as they are.
-FACT_TABLES = {"shift_entries", "sheet_rows", "report_attachments", "payroll_grid", "payroll_rows", "run_log"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an under-partitioned scan to the default parallelism (no-op otherwise)."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
@@ -77,9 +62,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     # Columns are cast only where the stored type differs from the declared one
     # (naive timestamps are read as TIMESTAMP in a UTC session), so filters on
     # every other column still reach the Parquet scan as pushed predicates.
-    df = df.select(*[F.col(c) if stored.get(c) == _spark_type(t) else F.col(c).cast(t).alias(c)
-                     for c, t in declared])
-    return spread(df) if name in FACT_TABLES else df
+    return df.select(*[F.col(c) if stored.get(c) == _spark_type(t) else F.col(c).cast(t).alias(c)
+                       for c, t in declared])
 
 
 def _spark_type(ddl: str) -> str:

@@ -69,7 +69,7 @@ def vector_groups(embeddings: DataFrame, least_cosine: float = 0.9) -> DataFrame
         units /= np.linalg.norm(units, axis=1, keepdims=True)
         codes = _codes(vectors, bits, tables)[:, :table]
         ids, copies, own = (frame[c].to_numpy() for c in ("id", "copies", "own"))
-        degree, links = np.zeros(len(ids), np.int64), []
+        degree, tree, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
         for start in range(0, len(ids), 256):
             a, b = np.nonzero(units[start:start + 256] @ units.T >= least_cosine)
             a += start
@@ -80,9 +80,13 @@ def vector_groups(embeddings: DataFrame, least_cosine: float = 0.9) -> DataFrame
                 a, b = a[new], b[new]
             np.add.at(degree, a, copies[b])
             np.add.at(degree, b, copies[a])
-            # One link per vector and stretch is enough to connect what is connected.
-            links += [np.stack([ids[a], ids[b]], 1)[np.unique(b, return_index=True)[1]],
-                      np.stack([ids[a], ids[b]], 1)[np.unique(a, return_index=True)[1]]]
+            # A link is needed only where it joins two trees, however many pairs a group has.
+            for one in np.unique(a[tree[a] != tree[b]]):
+                near = b[np.searchsorted(a, one):np.searchsorted(a, one, "right")]
+                trees, places = np.unique(tree[near], return_index=True)
+                near = near[places[trees != tree[one]]]
+                links.append(np.stack([np.full(len(near), ids[one]), ids[near]], 1))
+                tree[np.isin(tree, trees)] = tree[one]
         pairs = np.concatenate(links) if links else np.empty((0, 2), np.int64)
         counted = np.flatnonzero(degree)
         return pd.DataFrame({"a": np.concatenate([pairs[:, 0], ids[counted]]),

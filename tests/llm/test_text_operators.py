@@ -86,6 +86,18 @@ def test_vector_links_match_brute_force(spark):
     assert [got[i] for i in range(161)] == wanted.tolist() and not any(got[i] for i in range(161, 166))
 
 
+def test_loosely_linked_vectors_form_whole_groups(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 8))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    wanted, least = None, np.arange(len(unit))
+    while wanted is None or (wanted != least).any():
+        wanted, least = least, np.where(linked, least, len(unit)).min(1)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.component_id, r.kept) for r in vector_dedup.vector_groups(rows).collect()}
+    assert [got[i] for i in range(len(unit))] == [(c, c == i) for i, c in enumerate(wanted.tolist())]
+
+
 def test_token_codes_give_random_access():
     draw = np.random.default_rng(5)
     for n in (0, 1, 512, 513, 3000):

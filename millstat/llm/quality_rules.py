@@ -5,7 +5,9 @@ three-word windows, goes. The other measures have no universal cut-off: code
 has more symbols than news. For them every (language, source) group gets a
 mergeable quantile sketch, the sketches of a language are merged into one for
 the whole language, and a document goes only when a measure lies far outside
-the usual range of both.
+the usual range of both. The language also tells how much its documents differ at
+least, as quartiles often coincide. A few symbols or repeated lines are chance in
+a short text, so up to three of them above the usual never reject it.
 
 Defined results for odd input: a null or blank text has no words and is
 rejected; null languages and sources are groups of their own; repeated rows are
@@ -22,8 +24,8 @@ from millstat.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
-# Least spread between the quartiles that a measure is taken to have: small groups and constant measures vary too.
-SPREADS = {"symbol_share": 0.04, "dup_line_share": 0.2, "mean_word": 1.0}
+# Each adaptive measure is a count over a size.
+MEASURES = {"symbol_share": ("n_symbols", "word_chars"), "dup_line_share": ("n_dup_lines", "n_lines"), "mean_word": ("word_chars", "n_words")}
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -63,26 +65,30 @@ def text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def group_limits(counted: DataFrame) -> DataFrame:
-    """The least and greatest usual value of each measure per (lang, source), from merged quantile sketches."""
+    """The quartiles and the least and greatest usual value of each measure per (lang, source), from merged quantile sketches."""
     groups = counted.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(measure(name)).alias(name) for name in SPREADS])
-    langs = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in SPREADS])
+        *[F.kll_sketch_agg_double(measure(name)).alias(name) for name in MEASURES])
+    langs = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in MEASURES])
     both = groups.withColumnRenamed("lang", "_lang").join(langs, F.col("_lang").eqNullSafe(F.col("lang"))).drop("_lang")
 
+    def quantile(sketch: str, rank: float) -> Column:
+        return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+
     def bound(sketch: str, name: str, side: int) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high if side > 0 else low) + side * 3 * F.greatest(high - low, F.lit(SPREADS[name]))
+        low, high = quantile(sketch, 0.25), quantile(sketch, 0.75)
+        least_spread = quantile(f"all_{name}", 0.9) - quantile(f"all_{name}", 0.5)
+        return (high if side > 0 else low) + side * 3 * F.greatest(high - low, least_spread)
 
+    sides = [(-1, "low", 0.25, F.least), (1, "high", 0.75, F.greatest)]
     return both.select("lang", "source", *[
-        pick(bound(name, name, side), bound(f"all_{name}", name, side)).alias(f"{label}_{name}")
-        for name in SPREADS for side, label, pick in ((-1, "low", F.least), (1, "high", F.greatest))])
+        column for name in MEASURES for side, label, rank, pick in sides for column in (
+            pick(bound(name, name, side), bound(f"all_{name}", name, side)).alias(f"{label}_{name}"),
+            pick(quantile(name, rank), quantile(f"all_{name}", rank)).alias(f"{label}_quartile_{name}"))])
 
 
 def measure(name: str) -> Column:
     """One adaptive measure of a counted document."""
-    share = {"symbol_share": ("n_symbols", "word_chars"), "dup_line_share": ("n_dup_lines", "n_lines"),
-             "mean_word": ("word_chars", "n_words")}[name]
-    return F.coalesce(F.try_divide(*map(F.col, share)), F.lit(0.0))
+    return F.coalesce(F.try_divide(*map(F.col, MEASURES[name])), F.lit(0.0))
 
 
 def quality_verdicts(documents: DataFrame, carry: list[str] | None = None, min_words: int = 50,
@@ -94,8 +100,10 @@ def quality_verdicts(documents: DataFrame, carry: list[str] | None = None, min_w
     judged = counted.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     usual = F.lit(True)
-    for name in SPREADS:
-        usual &= measure(name).between(F.col(f"low_{name}"), F.col(f"high_{name}"))
+    for name in MEASURES:
+        few = F.coalesce(F.try_divide(F.lit(3), F.col(MEASURES[name][1])), F.lit(0.0))
+        usual &= measure(name).between(F.least(f"low_{name}", F.col(f"low_quartile_{name}") - few),
+                                       F.greatest(f"high_{name}", F.col(f"high_quartile_{name}") + few))
     return judged.select("row", *COUNTS, failed.alias("base_failed"), (~failed & usual).alias("kept"))
 
 

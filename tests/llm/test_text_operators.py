@@ -60,6 +60,16 @@ def test_quality_counts_and_verdicts(docs):
     assert quality_rules.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_unusual_symbols_reject_and_chance_ones_do_not(spark):
+    # Made-up texts: a few have a symbol after every third word, one has a single symbol, one a single repeated line.
+    texts = {i: made_up_text(i, 60) for i in range(80)}
+    noisy = {7, 27, 47}
+    texts |= {i: " ".join(w + "#" * (k % 3 == 0) for k, w in enumerate(texts[i].split())) for i in noisy}
+    texts |= {1: texts[1] + "#", 2: "\n".join([WORDS[0], texts[2], WORDS[0]])}
+    rows = spark.createDataFrame([(i, t, "en", "ab"[i % 2]) for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    assert {r.row.doc_id for r in quality_rules.quality_verdicts(rows).where("not kept").collect()} == noisy
+
+
 def test_repeated_windows_are_counted_once_per_word(spark):
     rows = spark.createDataFrame([("a b c d a b c x\nq\nq",)], "text string")
     got = quality_rules.text_counts(rows).first()

@@ -8,6 +8,8 @@ classes of their own.
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 
 CLASSES, OWN, ROWS, WIDTH, NEW, BEFORE = 384, 320, 4096, 16, 24, 8
@@ -36,6 +38,7 @@ class AttentionModel:
         self.weights = {k: v.astype(np.float32) for k, v in (tables | {
             "near": np.zeros(NEW + BEFORE), "out": draw.normal(0, 0.1, (WIDTH, CLASSES)), "bias": np.log(np.maximum(total / total.sum(), 1e-12))}).items()}
         distance = np.arange(BEFORE, BEFORE + NEW)[:, None] - np.arange(BEFORE + NEW)
+        self._restart()
         self._causal, self._distance = distance >= 0, np.maximum(distance, 0)
 
     def windows(self, stream: np.ndarray, back: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,13 +82,20 @@ class AttentionModel:
             found[start:start + len(after)] = picked - np.log(np.exp(np.minimum(logits[:len(after)], np.float32(60))).sum(1)) + self.inside[after]
         return found
 
-    def train(self, stream: np.ndarray, steps: int = 1000, batch: int = 128, rate: float = 0.02, seed: int = 11) -> None:
-        """Fit the weights to a stream by Adam on random windows."""
+    def train(self, stream: np.ndarray, steps: int | None = None, batch: int = 128, rate: float = 0.02, seed: int = 11) -> None:
+        """Fit the weights to a stream by Adam; every window comes up once before any comes again.
+
+        Without ``steps``, each window comes up once. Further calls go on with the moments of the last one.
+        """
         inputs, mask, after = self.windows(stream)
         draw, w = np.random.default_rng(seed), self.weights
-        first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            pick = draw.integers(0, len(inputs), batch)
+        self.seen += np.bincount(self.rows[stream], minlength=ROWS)
+        steps = steps or -(-len(inputs) // batch)
+        first, second = self._moments
+        order = np.concatenate([draw.permutation(len(inputs)) for _ in range(-(-steps * batch // len(inputs)))])
+        for step in range(steps):
+            self._steps += 1
+            pick = order[step * batch:(step + 1) * batch]
             x, m, y = inputs[pick], mask[pick], after[pick].reshape(-1)
             query, key, value, look, state, logits = self._forward(x, m)
             error = np.exp(np.minimum(logits, np.float32(60)))
@@ -100,10 +110,38 @@ class AttentionModel:
                       "near": np.bincount(self._distance.reshape(-1), to_look.sum(0).reshape(-1), NEW + BEFORE)}
             for name, ids, slope in (("own", x[:, BEFORE:], to_state), ("query", x[:, BEFORE:], to_look @ key),
                                      ("key", x, to_look.transpose(0, 2, 1) @ query), ("value", x, look.transpose(0, 2, 1) @ to_state)):
-                slopes[name] = np.zeros_like(w[name])
-                np.add.at(slopes[name], ids.reshape(-1), slope.reshape(-1, WIDTH))
-            pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
+                places = ids.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+                slopes[name] = np.bincount(places.reshape(-1), slope.reshape(-1), ROWS * WIDTH).reshape(ROWS, WIDTH).astype(np.float32)
             for name, slope in slopes.items():
                 first[name] += 0.1 * (slope - first[name])
                 second[name] += 0.01 * (slope * slope - second[name])
-                w[name] -= (pace * (first[name] / (1 - 0.9 ** step)) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+                w[name] -= (rate * (first[name] / (1 - 0.9 ** self._steps))
+                            / (np.sqrt(second[name] / (1 - 0.99 ** self._steps)) + 1e-8)).astype(np.float32)
+
+    def learner(self) -> AttentionModel:
+        """A copy to train on a part of the texts."""
+        other = copy.copy(self)
+        other.weights = {k: v.copy() for k, v in self.weights.items()}
+        other._restart()
+        return other
+
+    def _restart(self) -> None:
+        self.seen, self._steps = np.zeros(ROWS, np.int64), 0
+        self._moments = [{k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2)]
+
+    def _uses(self, name: str, seen: np.ndarray) -> np.ndarray:
+        """How often each weight was used: vectors as often as their ids came up, the others always."""
+        return seen[:, None] if self.weights[name].shape == (ROWS, WIDTH) else seen.sum()
+
+    def weighted(self) -> np.ndarray:
+        """All weights times their uses, then the uses: the sums of these of several learners give their mean."""
+        return np.concatenate([*[(w * self._uses(k, self.seen)).reshape(-1) for k, w in self.weights.items()], self.seen]).astype(np.float64)
+
+    def adopt(self, total: np.ndarray) -> None:
+        """Take the mean of several learners; weights that none of them used stay."""
+        seen, at = total[-ROWS:], 0
+        for name, w in self.weights.items():
+            uses = np.broadcast_to(self._uses(name, seen), w.shape)
+            mean = total[at:at + w.size].reshape(w.shape) / np.maximum(uses, 1)
+            self.weights[name] = np.where(uses > 0, mean, w).astype(np.float32)
+            at += w.size

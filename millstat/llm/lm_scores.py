@@ -1,8 +1,10 @@
 """Log probabilities of whole texts: by word counts, and by an attention model over subword ids.
 
 Texts are tokenized once and stored in batches. The corpus gives the count of
-every word and every subword id over all texts to learn from; the attention model
-is fitted to a bounded number of them. Words are matched across the cluster in
+every word and every subword id over all texts to learn from. The attention model
+is fitted to all of them where they are stored: in each round, every task trains a
+copy of the model on its next share of the texts, and the copies' mean goes into the
+next round. Words are matched across the cluster in
 buckets of their hashes: a batch sends each bucket its distinct words with the
 texts that hold them, and gets the texts' partial sums back.
 
@@ -30,6 +32,8 @@ from millstat.llm.storage import stored
 from millstat.llm.tokens import encoded
 
 DOCS = 2000  # texts of a batch at most
+# Rounds of training, ids that a task trains on at least (fewer are repeated), and ids laid out at once.
+ROUNDS, LEAST_IDS, SPAN = 5, 3_000_000, 200_000
 _PLAIN = bytes(range(0x09)) + b" " * 5 + bytes(range(0x0E, 0x41)) + bytes(range(0x61, 0x7B)) + bytes(range(0x5B, 0x100))
 BATCHES = ("batch long, bucket int, doc_ids array<long>, learnt array<boolean>, sizes array<long>, ids binary, "
            "words binary, holders binary, texts binary, times binary")
@@ -75,12 +79,39 @@ def _bucket_sums(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["batch", "sums", "known", "distinct", "tokens"])
 
 
-def text_scores(documents: DataFrame, learnt: str, vocabulary: str, end_id: int, fitted_texts: int = 3000) -> DataFrame:
+def fit(model: AttentionModel, texts: DataFrame, n_ids: int) -> None:
+    """Train the model on the ``n_ids`` ids to learn from in ``texts`` (columns learnt and ids); every id is learnt from."""
+    few = n_ids < LEAST_IDS
+    parts = texts.select("learnt", "ids").coalesce(max(1, n_ids // LEAST_IDS))
+    for turn in range(ROUNDS):
+        shared = texts.sparkSession.sparkContext.broadcast(model)
+        rate = 0.02 * min(1.0, 2 * (1 - (turn + 0.5) / ROUNDS))
+
+        def trained(frames: Iterator[pd.DataFrame], shared=shared, turn=turn, rate=rate) -> Iterator[pd.DataFrame]:
+            learner = shared.value.learner()
+            for frame in frames:
+                for learnt, ids in zip(frame["learnt"], frame["ids"]):
+                    ids = np.frombuffer(ids, "<u4").astype(np.int64)
+                    ends = ids == learner.end
+                    stream = np.append(learner.end, ids[np.asarray(learnt, bool)[np.cumsum(ends) - ends]])
+                    size = len(stream) - 1
+                    start, stop = (0, size) if few else (size * turn // ROUNDS, size * (turn + 1) // ROUNDS)
+                    for at in range(start, stop, SPAN):
+                        span = stream[at:min(at + SPAN, stop) + 1]
+                        steps = math.ceil(1000 / ROUNDS * len(span) / n_ids) if few else 0
+                        learner.train(span, max(steps, math.ceil(len(span) / 3072)), rate=rate, seed=turn)
+            if learner.seen.any():
+                yield pd.DataFrame({"weighted": [learner.weighted().tobytes()]})
+
+        sums = parts.mapInPandas(trained, "weighted binary").rdd.map(lambda row: np.frombuffer(row[0]))
+        model.adopt(sums.treeReduce(np.add))
+        shared.unpersist()
+
+
+def text_scores(documents: DataFrame, learnt: str, vocabulary: str, end_id: int) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score (log10 probabilities).
 
-    ``learnt`` is a boolean column that marks the documents to learn from. The
-    attention model is fitted to ``fitted_texts`` of them at most, chosen by a
-    hash of their id.
+    ``learnt`` is a boolean column that marks the documents to learn from.
     """
     spark = documents.sparkSession
     rows = documents.select("doc_id", F.coalesce(F.expr(learnt), F.lit(False)).alias("learnt"), "text")
@@ -117,10 +148,8 @@ def text_scores(documents: DataFrame, learnt: str, vocabulary: str, end_id: int,
     for token, n in counted:
         counts[token] = n
     model = AttentionModel(counts, end_id)
-    sample = rows.where("learnt").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted_texts).select("text").collect()
-    if sample:
-        plain = [(r[0] or "").encode().translate(_PLAIN).decode() for r in sample]
-        model.train(np.concatenate([[end_id], *encoded(plain, vocabulary, end_id)]))
+    if counted:
+        fit(model, texts, int(counts.sum()))
     shared = spark.sparkContext.broadcast(model)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

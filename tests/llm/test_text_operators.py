@@ -184,8 +184,18 @@ def test_attention_scores_each_token_once_and_learns():
     assert model.scores(stream).mean() > before.mean() + 0.5
 
 
+def test_attention_learns_from_the_texts_of_every_task(spark, monkeypatch):
+    monkeypatch.setattr(lm_scores, "LEAST_IDS", 400_000)
+    streams = [np.array([*ids, 9] * 100_000, "<u4") for ids in ([1, 2, 3], [4, 6, 5])]
+    texts = spark.createDataFrame([([True] * 100_000, bytearray(s.tobytes())) for s in streams], "learnt array<boolean>, ids binary")
+    model = AttentionModel(np.bincount(np.concatenate(streams), minlength=10).astype(float), end=9)
+    before = [model.scores(s[:400].astype(np.int64)).mean() for s in streams]
+    lm_scores.fit(model, texts, 800_000)
+    assert all(model.scores(s[:400].astype(np.int64)).mean() > b + 0.5 for s, b in zip(streams, before))
+
+
 def test_word_scores_match_counting(spark, docs, vocabulary):
-    got = {r.doc_id: r for r in lm_scores.text_scores(docs, "doc_id < 8", vocabulary, end_id=50256, fitted_texts=3).collect()}
+    got = {r.doc_id: r for r in lm_scores.text_scores(docs, "doc_id < 8", vocabulary, end_id=50256).collect()}
     learnt = [w for i, t, *_ in ROWS if i < 8 for w in [*re.findall(r"\S+", (t or "").lower()), None]]
     for doc, text, *_ in ROWS:
         words = [*re.findall(r"\S+", (text or "").lower()), None]

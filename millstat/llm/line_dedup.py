@@ -1,13 +1,11 @@
 """Deletes later copies of runs of lines that repeat within or across documents.
 
-Prefix doubling gives every suffix of every document's line sequence a class:
-suffixes of one class begin with the same 2**k lines. Sorted by class they form
-a suffix array whose equal stretches are its common-prefix intervals. A class
-with one member is settled and drops out, so each round handles fewer lines, and
-there are as many rounds as the longest repeated run has doublings. In every
-interval the first copy stays. The other members that lie side by side in one
-document, and equally so in the first copy's, join to a maximal run, which goes
-if it has enough words.
+A repeated run has enough words if it holds a shortest run with enough words, and
+such shortest runs cover it: those that begin at its lines, and those that end at
+them. So for every line the shortest run from it and the shortest run up to it are
+named by a hash of their lines, and of every name all copies but the first go. A
+shortest run has no more lines than the least number of words, however long the
+repeated passage is, and it counts wherever its first copy lies.
 
 Defined results for odd input: a null text stays null; lines without words are
 neither compared nor counted, and go with the run around them; "first" means the
@@ -18,8 +16,6 @@ their values, whatever their names.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,28 +25,29 @@ from millstat.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _repeated_runs(lines: DataFrame, min_words: int) -> list[DataFrame]:
-    """For each round, the later copies of runs with enough words: uid, start, stop (line numbers)."""
-    runs, width = [], 1
-    while True:
-        first = F.min(F.struct("doc_id", "uid", "pos")).alias("first")
-        classes = lines.groupBy("name").agg(F.count("*").alias("n"), first).where("n > 1")
-        lines = stored(lines.join(classes.select("name", "first"), "name"), "line-runs")
-        if lines.isEmpty():
-            return runs
-        beside = Window.partitionBy("uid", "first.uid", "shift").orderBy("pos")
-        later = (lines.where((F.col("uid") != F.col("first.uid")) | (F.col("pos") != F.col("first.pos")))
-                 .withColumn("shift", F.col("pos") - F.col("first.pos"))
-                 .withColumn("island", F.col("pos") - F.row_number().over(beside)))
-        runs.append(later.groupBy("uid", F.col("first.uid").alias("source"), "shift", "island").agg(
-            F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("after") - F.min("before")).alias("words"))
-            .where(F.col("words") >= min_words).select("uid", "start", "stop"))
-        ahead = F.max(F.struct("name", "stop", "after")).over(
-            Window.partitionBy("uid").orderBy("pos").rangeBetween(width, width))
-        lines = lines.withColumn("next", ahead).where("next is not null").select(
-            "doc_id", "uid", "pos", "start", "before", F.col("next.stop").alias("stop"), F.col("next.after").alias("after"),
-            F.xxhash64("name", "next.name").alias("name"))
-        width *= 2
+def _repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of lines covered by later copies of runs with enough words: uid, start, stop (line numbers)."""
+    # Every line has a word, so both word positions grow from line to line.
+    ahead = Window.partitionBy("uid").orderBy("before").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy("uid").orderBy("after").rangeBetween(1 - min_words, 0)
+    line = F.struct("pos", "i", "before", "after")
+    ends = lines.select("doc_id", "uid", *[
+        F.struct(F.min(line).over(w).alias("first"), F.max(line).over(w).alias("last"),
+                 F.xxhash64(F.collect_list("name").over(w)).alias("name")).alias(label) for label, w in (("ahead", ahead), ("back", back))])
+    runs = ends.select("doc_id", "uid", F.explode(F.array("ahead", "back")).alias("run")).select(
+        "doc_id", "uid", "run.name", F.col("run.first.pos").alias("pos"), F.col("run.last.pos").alias("end"),
+        F.col("run.first.i").alias("start"), F.col("run.last.i").alias("stop"),
+        (F.col("run.last.after") - F.col("run.first.before")).alias("words"))
+    runs = stored(runs.where(F.col("words") >= min_words).drop("words"), "line-runs")
+    place = F.struct("doc_id", "uid", "pos")
+    copied = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    later = runs.join(copied.select("name", "first"), "name").where("uid <> first.uid or pos <> first.pos")
+    # Runs that overlap or follow each other make one stretch.
+    order = Window.partitionBy("uid").orderBy("pos", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = later.withColumn("new", F.coalesce(F.col("pos") > reached + 1, F.lit(True)).cast("int")).withColumn(
+        "stretch", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return stretches.groupBy("uid", "stretch").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
 
 
 def without_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -62,12 +59,9 @@ def without_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFra
     lines = (rows.select(F.col("row.doc_id").alias("doc_id"), "uid", F.posexplode(F.filter(sized, lambda x: x["words"] > 0)).alias("pos", "line"))
              .select("doc_id", "uid", F.col("pos").cast("long").alias("pos"), "line.*"))
     after = F.sum("words").over(Window.partitionBy("uid").orderBy("pos"))
-    lines = lines.select("doc_id", "uid", "pos", F.col("i").alias("start"), (after - F.col("words")).alias("before"),
-                         F.col("i").alias("stop"), after.alias("after"), "name")
-    runs = _repeated_runs(lines, min_words)
-    empty = documents.sparkSession.createDataFrame([], "uid long, start int, stop int")
-    gone = stored(reduce(DataFrame.unionByName, runs, empty).groupBy(F.col("uid").alias("of")).agg(
-        F.collect_set(F.struct("start", "stop")).alias("gone")), "removed-runs")
+    lines = lines.select("doc_id", "uid", "pos", "i", (after - F.col("words")).alias("before"), after.alias("after"), "name")
+    gone = stored(_repeated_runs(lines, min_words).groupBy(F.col("uid").alias("of")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("gone")), "removed-runs")
 
     def stays(line, i):
         return ~F.exists("gone", lambda run: i.between(run["start"], run["stop"]))

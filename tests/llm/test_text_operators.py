@@ -84,6 +84,23 @@ def test_later_copies_of_long_line_runs_go(spark):
     assert line_dedup.without_repeated_lines(rows.limit(0)).count() == 0
 
 
+def test_every_repeated_run_goes_wherever_its_parts_came_first(spark):
+    # Made-up lines of 3 to 25 words; the first three documents share a passage whose beginning came earlier.
+    draw = random.Random(6)
+    kinds = [made_up_text(i, 17 if i < 3 else draw.randint(3, 25)) for i in range(9)]
+    texts = [kinds[:2], kinds[:3], kinds[:3]] + [[draw.choice(kinds) for _ in range(draw.randint(1, 12))] for _ in range(40)]
+    first, gone = {}, set()
+    for doc, lines in enumerate(texts):
+        for start in range(len(lines)):
+            for stop in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:stop])
+                if len(" ".join(run).split()) >= 50 and first.setdefault(run, (doc, start)) != (doc, start):
+                    gone |= {(doc, i) for i in range(start, stop)}
+    rows = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    got = {r.row.doc_id: r.text for r in line_dedup.without_repeated_lines(rows).collect()}
+    assert got[2] == "" and got == {d: "\n".join(x for i, x in enumerate(lines) if (d, i) not in gone) for d, lines in enumerate(texts)}
+
+
 def test_vector_links_match_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 16))

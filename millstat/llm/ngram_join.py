@@ -123,12 +123,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: of every group the one with the least id stays.
+    """The documents without near-duplicates: of every group one row stays.
 
-    Rows that share an id stay or go together.
+    It is the one with the least id (a null one before all), of rows that share an
+    id the first. Texts without words are in no group and stay.
     """
-    groups = stored(near_duplicate_groups(documents).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("copy")).distinct(), "copies")
-    rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id")
-    rows = rows.join(groups, F.col("doc_id") == F.col("copy"), "left_anti")
-    return rows.select("row.*")
+    rows = stored(documents.select(F.struct(*documents.columns).alias("row"), F.monotonically_increasing_id().alias("uid")), "rows")
+    groups = near_duplicate_groups(rows.select(F.col("uid").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("uid"), "component_id")
+    firsts = rows.select("uid", F.col("row.doc_id").alias("doc_id")).join(groups, "uid").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "uid")).alias("first"))
+    return rows.join(firsts.select("first.uid"), "uid", "left_semi").select("row.*")

@@ -52,6 +52,13 @@ def test_near_duplicate_groups(spark, docs):
     assert ngram_join.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other = made_up_text(3, 80)
+    rows = [(1, BASE), (1, BASE), (2, BASE + " more"), (3, other), (None, other), (None, other), (4, ""), (4, ""), (None, None)]
+    got = ngram_join.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, BASE), (None, other), (4, ""), (4, ""), (None, None)], key=str)
+
+
 def test_quality_counts_and_verdicts(docs):
     got = {r.row.doc_id: r for r in quality_rules.quality_verdicts(docs).collect()}
     assert (got[1].n_words, got[1].word_chars, got[1].kept) == (120, len(BASE.replace(" ", "")), True)

@@ -90,7 +90,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: i
         for batch in batches:
             rows, size = [], 0
             texts = (value.as_py() for value in batch.column(1))
-            for doc, ids in zip(batch.column(0).to_pylist(), encoded(texts, vocabulary, end_id)):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded(texts, vocabulary, end_id, plain=False)):
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     rows.append((task, nth, doc, start, len(piece), zlib.crc32(piece), len(ids), piece.tobytes()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstat.llm import line_dedup, lm_scores, ngram_join, packing, quality_rules, quality_votes, source_mixing, token_codes, vector_dedup
+from millstat.llm import bin_packing, line_dedup, lm_scores, ngram_join, packing, quality_rules, quality_votes, source_mixing, token_codes, vector_dedup
 from millstat.llm.storage import new_path
 
 
@@ -68,6 +68,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed_sequences(table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"), end_id=2).drop("ids")
 
 
+def best_fit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in as few sequences of 2048 tokens as possible."""
+    return bin_packing.best_fit_sequences(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), end_id=0).drop("ids")
+
+
 def line_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without later copies of repeated runs of 50 words or more."""
     result = line_dedup.without_repeated_lines(table(spark, tables_dir, "documents"))

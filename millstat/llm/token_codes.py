@@ -127,7 +127,7 @@ def write_token_store(documents: DataFrame, path: str, vocabulary: str, end_id:
 
         for batch in batches:
             texts = (value.as_py() for value in batch.column(1))
-            for doc, ids in zip(batch.column(0).to_pylist(), encoded(texts, vocabulary, end_id)):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoded(texts, vocabulary, end_id, plain=False)):
                 held.append(ids)
                 docs.append(doc)
                 size += len(ids)

@@ -25,13 +25,18 @@ _HELD = 400_000
 class TextEncoder(dict):
     """Encodes texts as little-endian unsigned 32-bit ids; as a dict, it holds the ids of the pieces met so far."""
 
-    def __init__(self, vocabulary: str):
-        """``vocabulary`` is the text of a ``tokenizers`` JSON file."""
+    def __init__(self, vocabulary: str, plain: bool = True):
+        """``vocabulary`` is the text of a ``tokenizers`` JSON file.
+
+        With ``plain``, a text that spells a special token is ordinary text;
+        otherwise the token's own id stands for it, as the library has it by default.
+        """
         from tokenizers import Tokenizer
 
         super().__init__()
         self._model = model = Tokenizer.from_str(vocabulary)
-        model.encode_special_tokens = True
+        model.encode_special_tokens = plain
+        self._marks = [] if plain else [token.content for token in model.get_added_tokens_decoder().values()]
         # A vocabulary that keeps white space gives a blank text ids.
         self._pieces = _WITH_SPACES if model.encode("\n\n", add_special_tokens=False).ids else _WORDS_ONLY
         # Plain words can go straight to the merges if all that happens to them before is a change of case.
@@ -57,20 +62,23 @@ class TextEncoder(dict):
         return found
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self._pieces.findall(text or "")))
+        text = text or ""
+        if any(mark in text for mark in self._marks):
+            return array("I", self._model.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.__getitem__, self._pieces.findall(text)))
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> TextEncoder:
+def encoder(vocabulary: str, plain: bool = True) -> TextEncoder:
     """The worker's encoder for a vocabulary; it lives as long as the worker."""
     import os
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, plain)
 
 
-def encoded(texts: Iterable[str | None], vocabulary: str, end_id: int) -> Iterable[np.ndarray]:
+def encoded(texts: Iterable[str | None], vocabulary: str, end_id: int, plain: bool = True) -> Iterable[np.ndarray]:
     """The ids of each text followed by ``end_id``; a null text counts as empty."""
-    model, end = encoder(vocabulary), np.array([end_id], "<u4").tobytes()
+    model, end = encoder(vocabulary, plain), np.array([end_id], "<u4").tobytes()
     for text in texts:
         yield np.frombuffer(model.encode(text) + end, "<u4")

@@ -152,16 +152,17 @@ def test_token_store_round_trip(spark, docs, vocabulary):
         start += len(ids)
 
 
+@pytest.mark.parametrize("plain", [True, False])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_encode_like_whole_texts(vocabulary, name):
+def test_pieces_encode_like_whole_texts(vocabulary, name, plain):
     from tokenizers import Tokenizer
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         text = file.read()
-    model, encoder = Tokenizer.from_str(text), TextEncoder(text)
-    model.encode_special_tokens = True
+    model, encoder = Tokenizer.from_str(text), TextEncoder(text, plain)
+    model.encode_special_tokens = plain
     # Made up: marks around, inside and between words, contractions, digits, other scripts, and odd white space.
-    for odd in ("Don't STOP, (now)!? it's_fine", "a1b22 c3.d", "  two  blanks \n\n\tend ", "\u00c9t\u00e9 na\u00efve e\u0301 \u4f60\u597d", "<s> </s> x<|end|>",
+    for odd in ("Don't STOP, (now)!? it's_fine", "a1b22 c3.d", "  two  blanks \n\n\tend ", "\u00c9t\u00e9 na\u00efve e\u0301 \u4f60\u597d", "<s> </s> x<|end|>", "a  <|endoftext|> b<|endoftext|>",
                 "'s 't'll", "word'", "a\u00a0b\u2003c", "", BASE):
         wanted = model.encode(odd, add_special_tokens=False).ids
         for _ in range(2):

@@ -31,12 +31,24 @@ STORE_SCHEMA = "shard int, segment int, n_tokens long, doc_ids array<long>, ends
 
 
 def _packed(values: np.ndarray, width: int) -> np.ndarray:
-    bits = np.empty((len(values), width), np.uint8)
-    for i in range(width):
-        bits[:, i] = (values >> np.uint32(i)) & np.uint32(1)
+    """The lowest ``width`` bits of 32-bit values, one after the other."""
+    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :-(-width // 8)], axis=1, count=width, bitorder="little")
     return np.packbits(bits.reshape(-1), bitorder="little")
 
 
+def _unpacked(chunks: np.ndarray, n: int, width: int) -> np.ndarray:
+    """All ``n`` values of up to 16 bits that ``_packed`` wrote; every eight of them begin at a whole byte."""
+    rows = -(-n // 8)
+    whole = np.zeros(rows * width + 3, np.uint8)
+    whole[:len(chunks)] = chunks
+    values = np.empty((rows, 8), np.uint32)
+    for k in range(8):
+        at, shift = divmod(k * width, 8)
+        low, middle, high = (whole[at + i:at + i + rows * width:width][:rows].astype(np.uint32) << np.uint32(8 * i) for i in range(3))
+        values[:, k] = (low | middle | high) >> np.uint32(shift) & np.uint32((1 << width) - 1)
+    return values.reshape(-1)[:n]
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """The code of a sequence of ids below 2**32."""
     out, rest = [], ids.astype(np.uint32)
@@ -57,7 +69,7 @@ class TokenCodes:
     """Reads ids at given places from a code; only the bytes that hold them are touched."""
 
     def __init__(self, code: bytes):
-        self._levels, at = [], 0
+        self._levels, self._sizes, at = [], [], 0
         for level, width in enumerate(WIDTHS):
             n = int(np.frombuffer(code, "<u8", 1, at)[0])
             at += 8
@@ -70,7 +82,8 @@ class TokenCodes:
                 ranks = np.frombuffer(code, "<u4", -(-n // BLOCK), at)
                 at += 4 * len(ranks)
             self._levels.append((chunks, marks, ranks))
-        self.size = int(np.frombuffer(code, "<u8", 1, 0)[0])
+            self._sizes.append(n)
+        self.size = self._sizes[0]
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The ids at ``places``, in any order."""
@@ -93,6 +106,16 @@ class TokenCodes:
             places = self._rank(marks, ranks, places)
         return ids
 
+    def all(self) -> np.ndarray:
+        """All ids in order, decoded level by level."""
+        higher = np.zeros(0, np.uint32)
+        for (chunks, marks, _), n, width in reversed([*zip(self._levels, self._sizes, WIDTHS)]):
+            ids = _unpacked(chunks, n, width)
+            if marks is not None:
+                ids[np.flatnonzero(np.unpackbits(marks, count=len(ids), bitorder="little"))] |= higher << np.uint32(width)
+            higher = ids
+        return higher
+
     @staticmethod
     def _rank(marks: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
         """How many marked places lie before each: the directory's entry plus the bits of its own block."""
@@ -155,9 +178,9 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, segment, docs, ends, code in zip(*(batch.column(i) for i in range(5))):
-                codes, ends = TokenCodes(code.as_py()), np.array(ends.as_py())
+                ids, ends = TokenCodes(code.as_py()).all().astype("<u4"), np.array(ends.as_py())
                 begins = np.concatenate([[0], ends[:-1]])
-                sums = [zlib.crc32(codes.at(np.arange(a, b)).astype("<u4").tobytes()) for a, b in zip(begins, ends)]
+                sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends)]
                 n = len(ends)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, shard.as_py(), np.int32)), pa.array(np.full(n, segment.as_py(), np.int32)),

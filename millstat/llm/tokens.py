@@ -17,7 +17,8 @@ _WITH_SPACES = re.compile(rf" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}
 _WORDS_ONLY = re.compile(rf"[^{_WHITE}]+")
 # Letters of one kind are never cut by a tokenizer's pattern, nor joined with the marks that follow them. An apostrophe
 # may belong to what stands behind it, so words with one are left to the tokenizer as a whole.
-_PLAIN_WORD = re.compile(r"( ?)([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PLAIN_LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
 # Pieces held by a worker; at this size the memory is let go and filled anew. It changes no result.
 _HELD = 400_000
 
@@ -39,13 +40,16 @@ class TextEncoder(dict):
         self._marks = [] if plain else [token.content for token in model.get_added_tokens_decoder().values()]
         # A vocabulary that keeps white space gives a blank text ids.
         self._pieces = _WITH_SPACES if model.encode("\n\n", add_special_tokens=False).ids else _WORDS_ONLY
-        # Plain words can go straight to the merges if all that happens to them before is a change of case.
-        letters = string.ascii_letters
-        normal = model.normalizer.normalize_str(letters) if model.normalizer else letters
-        cut = [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(f" {normal}")] if model.pre_tokenizer else []
+        # Plain words can go straight to the merges if all that happens to them before is done letter by letter.
+        def prepared(text: str) -> list[str]:
+            text = model.normalizer.normalize_str(text) if model.normalizer else text
+            return [piece for piece, _ in model.pre_tokenizer.pre_tokenize_str(text)] if model.pre_tokenizer else [text]
+
+        self._letters = {ord(c): "".join(prepared(c)) for c in _PLAIN_LETTERS}
+        whole, spaced = _PLAIN_LETTERS.translate(self._letters), prepared(" " + _PLAIN_LETTERS)
         added = any(token.content.strip().isalpha() for token in model.get_added_tokens_decoder().values())
-        self._direct = normal in (letters, letters.lower()) and len(cut) == 1 and cut[0].endswith(normal) and not added
-        self._lower, self._blank = normal != letters, cut[0][:-len(normal)] if self._direct else ""
+        self._direct = prepared(_PLAIN_LETTERS) == [whole] and len(spaced) == 1 and spaced[0].endswith(whole) and not added
+        self._blank = spaced[0][:-len(whole)] if self._direct else ""
         self._merge = model.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
@@ -54,7 +58,7 @@ class TextEncoder(dict):
         word = _PLAIN_WORD.fullmatch(piece) if self._direct else None
         if word:
             blank, letters, marks = word.groups()
-            ids = [t.id for t in self._merge((self._blank if blank else "") + (letters.lower() if self._lower else letters))]
+            ids = [t.id for t in self._merge((self._blank if blank else "") + letters.translate(self._letters))]
             found = array("I", ids).tobytes() + (self[marks] if marks else b"")
         else:
             found = array("I", self._model.encode(piece, add_special_tokens=False).ids).tobytes()

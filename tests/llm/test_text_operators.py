@@ -137,7 +137,8 @@ def test_token_codes_give_random_access():
     for n in (0, 1, 512, 513, 3000):
         ids = draw.choice([0, 7, 1023, 1024, 65535, 65536, 2 ** 32 - 1], n).astype(np.uint32)
         places = draw.permutation(n)
-        assert (token_codes.TokenCodes(token_codes.encode_ids(ids)).at(places) == ids[places]).all()
+        codes = token_codes.TokenCodes(token_codes.encode_ids(ids))
+        assert (codes.at(places) == ids[places]).all() and (codes.all() == ids).all() and codes.size == n
 
 
 def test_token_store_round_trip(spark, docs, vocabulary):
@@ -162,7 +163,7 @@ def test_pieces_encode_like_whole_texts(vocabulary, name, plain):
     model, encoder = Tokenizer.from_str(text), TextEncoder(text, plain)
     model.encode_special_tokens = plain
     # Made up: marks around, inside and between words, contractions, digits, other scripts, and odd white space.
-    for odd in ("Don't STOP, (now)!? it's_fine", "a1b22 c3.d", "  two  blanks \n\n\tend ", "\u00c9t\u00e9 na\u00efve e\u0301 \u4f60\u597d", "<s> </s> x<|end|>", "a  <|endoftext|> b<|endoftext|>",
+    for odd in ("Don't STOP, (now)!? it's_fine", "a1b22 c3.d", "  two  blanks \n\n\tend ", "Été naïve e\u0301 é\u0301 STRAßE, ÿØ× ÷à! 你好", "<s> </s> x<|end|>", "a  <|endoftext|> b<|endoftext|>",
                 "'s 't'll", "word'", "a\u00a0b\u2003c", "", BASE):
         wanted = model.encode(odd, add_special_tokens=False).ids
         for _ in range(2):

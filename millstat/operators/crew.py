@@ -63,9 +63,17 @@ def operator_productivity(alloc: DataFrame, n: int = 20) -> DataFrame:
     return agg.withColumn("output_per_man_hour", C.div_or_zero("output", "man_hours"))
 
 
+def operator_machine_hours(alloc: DataFrame) -> DataFrame:
+    """Worked hours and output of every operator on each machine, as allocation rows of a smaller table."""
+    return _worked(alloc).groupBy("site", "operator_name", "machine_name").agg(
+        F.sum("output").alias("output"), F.sum("man_hours").alias("man_hours"), F.sum("row_man_hours").alias("row_man_hours"))
+
+
 def operator_machine_matrix(alloc: DataFrame, machines: DataFrame, n: int = 20) -> DataFrame:
     """Top operators x every configured machine, zero-filled.
 
+    ``alloc`` holds allocated crew rows or their sums by operator and machine.
+
     The machine list is a scalar subquery over the machine dimension, exploded
     per operator, so the grid is bounded by n x machines per site.
     """

@@ -7,6 +7,8 @@ are current: the file with the greatest delivered_at, ties by greater path.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def current_entries(entries: DataFrame) -> DataFrame:
     return entries.join(latest_deliveries(entries), SLICE_KEYS + ["source_path"], "left_semi")
 
 
+def versioned_entries(entries: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """The rows that are current now or were so before ``cutoff``, marked ``is_new`` and ``is_old``, from one pass."""
+    early = F.col("delivered_at") < F.lit(cutoff)
+    files = entries.groupBy(*SLICE_KEYS, "source_path").agg(F.max("delivered_at").alias("_now"), F.max(F.when(early, F.col("delivered_at"))).alias("_before"))
+    slices = files.groupBy(*SLICE_KEYS).agg(
+        F.max(F.struct("_now", "source_path"))["source_path"].alias("_new_path"),
+        F.max(F.when(F.col("_before").isNotNull(), F.struct("_before", "source_path")))["source_path"].alias("_old_path"))
+    marked = entries.join(slices, SLICE_KEYS).withColumns({
+        "is_new": F.col("source_path") == F.col("_new_path"),
+        "is_old": F.coalesce(early & (F.col("source_path") == F.col("_old_path")), F.lit(False))})
+    return marked.filter("is_new or is_old").drop("_new_path", "_old_path")
+
+
 def with_run_date(df: DataFrame) -> DataFrame:
     """Add run_date (the tab's day in the file's week range) and its Monday week."""
     return (df.withColumn("run_date", C.tab_date("week_start", "week_end", "sheet"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
@@ -20,7 +20,7 @@ from millstat.operators import daily, quality, roster as ros
 
 DEDUP_KEY = ["site", "line", "run_date", "shift", "machine_name", "output_product", "actual_output", "operator",
              "machine_hours", "man_hours", "input_item", "actual_input"]
-PRODUCTION_COLUMNS = ["site", "line", "run_date", "week_start", "week_end", "shift", "machine_name", "input_item",
+PRODUCTION_COLUMNS = ["entry_id", "site", "line", "run_date", "week_start", "week_end", "shift", "machine_name", "input_item",
                       "actual_input", "output_product", "actual_output", "machine_hours", "man_hours", "operator",
                       "comment", "labor_cost", "total_expense", "output_per_hour", "cost_per_pound",
                       "quality_score", "date_corrected", "source_path", "source_row"]
@@ -54,12 +54,17 @@ def candidates(entries: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def dedup_winners(cands: DataFrame) -> DataFrame:
-    """One row per duplicate key (NULLs equal): the smallest source_row, then path and entry id."""
-    rest = [c for c in cands.columns if c not in DEDUP_KEY and c not in ("source_row", "source_path", "entry_id")]
-    best = cands.groupBy(*DEDUP_KEY).agg(F.min(F.struct("source_row", "source_path", "entry_id", *rest)).alias("_w"))
+    """One row per duplicate key (NULLs equal): the smallest source_row, then entry id."""
+    rest = [c for c in cands.columns if c not in DEDUP_KEY and c not in ("source_row", "entry_id")]
+    best = cands.groupBy(*DEDUP_KEY).agg(F.min(F.struct("source_row", "entry_id", *rest)).alias("_w"))
     return best.select(*DEDUP_KEY, "_w.*")
 
 
+def kept_rows(entries: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The rows that the production table keeps, with their measures as delivered."""
+    return dedup_winners(candidates(entries, lookup))
+
+
 def derive_metrics(df: DataFrame, labor_rate: float = cur.LABOR_RATE) -> DataFrame:
     df = cur.with_measures(df)
     return df.withColumns({
@@ -71,10 +76,12 @@ def derive_metrics(df: DataFrame, labor_rate: float = cur.LABOR_RATE) -> DataFra
     })
 
 
-def production_table(entries: DataFrame, lookup: DataFrame, with_entry_id: bool = False) -> DataFrame:
-    winners = derive_metrics(dedup_winners(candidates(entries, lookup)))
-    cols = PRODUCTION_COLUMNS + (["entry_id"] if with_entry_id else [])
-    return winners.select(*cols)
+def as_production(kept: DataFrame) -> DataFrame:
+    return derive_metrics(kept).select(*PRODUCTION_COLUMNS)
+
+
+def production_table(entries: DataFrame, lookup: DataFrame) -> DataFrame:
+    return as_production(kept_rows(entries, lookup))
 
 
 def rejected_rows(entries: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -93,20 +100,67 @@ def rejected_rows(entries: DataFrame, lookup: DataFrame) -> DataFrame:
     return early.unionByName(dups)
 
 
+def _versioned_keys(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per duplicate key of either version of the table, from rows marked ``is_old`` and ``is_new``.
+
+    ``old_week`` and ``new_week`` are the file weeks of the rows that the versions keep.
+    """
+    usable = with_repairs(rows.filter(~is_template() & ~is_empty()), lookup)
+
+    def first(flag: str) -> Column:
+        return F.min(F.when(F.col(flag), F.struct("source_row", "entry_id", "week_start")))["week_start"]
+
+    keys = usable.groupBy(*DEDUP_KEY).agg(first("is_old").alias("old_week"), first("is_new").alias("new_week"))
+    return keys.withColumns({"is_old": F.col("old_week").isNotNull(), "is_new": F.col("new_week").isNotNull()})
+
+
+def weekly_total_changes(entries: DataFrame, lookup: DataFrame, cutoff: dt.datetime = dt.datetime(2026, 12, 1),
+                         tolerance: float = 0.01) -> DataFrame:
+    """The weekly machine totals that a new build of the table changes against the one built before ``cutoff``.
+
+    Both versions come from one pass: every row is marked for those it belongs to.
+    """
+    keys = _versioned_keys(cur.versioned_entries(entries, cutoff), lookup)
+    weeks = keys.select("site", "machine_name", C.num0("actual_output").alias("output"), C.num0("man_hours").alias("man_hours"), F.inline(F.array(
+        F.struct(F.lit("old").alias("version"), F.col("old_week").alias("week_start")),
+        F.struct(F.lit("new").alias("version"), F.col("new_week").alias("week_start")))))
+    of = {v: F.col("version") == v for v in ("old", "new")}
+    totals = weeks.filter(F.col("week_start").isNotNull()).groupBy("site", "machine_name", "week_start").agg(
+        *[F.count_if(of[v]).alias(f"{v}_rows") for v in of],
+        *[F.sum(F.when(of[v], F.col(c)).otherwise(0.0)).alias(f"{v}_{c}") for c in ("output", "man_hours") for v in of])
+    moved = [F.abs(F.col(f"new_{c}") - F.col(f"old_{c}")) > tolerance for c in ("output", "man_hours")]
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("changed")
+    return totals.filter((F.col("old_rows") != F.col("new_rows")) | moved[0] | moved[1]).select(
+        "site", "machine_name", "week_start", change.alias("change"), "old_rows", "new_rows", "old_output", "new_output",
+        "old_man_hours", "new_man_hours")
+
+
+def product_mix(production: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Monthly output, hours, cost per pound and share of output of each product category."""
+    names = lookup.filter("kind = 'category'").select(F.col("name").alias("output_product"), F.col("target").alias("category"))
+    sold = F.col("actual_output") > 0
+    mix = (production.join(names, "output_product", "left")
+           .groupBy("site", F.trunc("run_date", "month").alias("month"), F.coalesce("category", F.lit("Other")).alias("category"))
+           .agg(F.sum("actual_output").alias("output"), F.sum("man_hours").alias("man_hours"),
+                F.sum(F.when(sold, F.col("labor_cost"))).alias("_cost"), F.sum(F.when(sold, F.col("actual_output"))).alias("_sold")))
+    # One row per category is left of a site's month here.
+    month = F.sum("output").over(Window.partitionBy("site", "month"))
+    return mix.select("site", "month", "category", "output", "man_hours", F.when(month != 0, F.col("output") / month).alias("share"),
+                      C.safe_div("_cost", "_sold").alias("cost_per_pound"))
+
+
 def growth_guard(entries: DataFrame, lookup: DataFrame, cutoff: dt.datetime = dt.datetime(2026, 12, 1),
                  min_ratio: float = 0.9, notes_min_ratio: float = 0.5) -> DataFrame:
     """Compare the candidate tables with the ones built from deliveries before ``cutoff``."""
-    old_entries = entries.filter(F.col("delivered_at") < F.lit(cutoff))
+    rows = cur.versioned_entries(entries, cutoff)
 
-    def counts(e: DataFrame, tag: str) -> DataFrame:
-        prod = production_table(e, lookup).groupBy("site").agg(F.count("*").alias(tag)).withColumn(
-            "kind", F.lit("production"))
-        notes = daily.notes_table(cur.current_rows(e)).groupBy("site").agg(F.count("*").alias(tag)).withColumn(
-            "kind", F.lit("notes"))
-        return prod.unionByName(notes)
+    def counts(df: DataFrame, kind: str) -> DataFrame:
+        return df.groupBy("site").agg(F.count_if("is_old").alias("old_rows"), F.count_if("is_new").alias("new_rows"),
+                                      F.lit(kind).alias("kind"))
 
+    notes = daily.notes_table(cur.with_run_date(cur.with_measures(rows)), extra=("is_old", "is_new"))
+    both = counts(_versioned_keys(rows, lookup), "production").unionByName(counts(notes, "notes"))
     # Both kinds for every site of either version: a site without notes has 0 of them.
-    both = counts(old_entries, "old_rows").unionByName(counts(entries, "new_rows"), allowMissingColumns=True)
     kinds = ("production", "notes")
     sites = both.groupBy("site").agg(*[F.sum(F.when(F.col("kind") == k, F.col(c))).alias(f"{k}_{c}")
                                        for k in kinds for c in ("old_rows", "new_rows")])
@@ -125,38 +179,20 @@ VALIDATION_METRICS = ["total_rows", "unmapped_products", "blank_operator_rows",
                       "active_unmatched_operators", "weekday_mismatches"]
 
 
-def validation_counts(rows: DataFrame, raw_rows: DataFrame, lookup: DataFrame, roster: DataFrame,
-                      as_of: dt.date = quality.DEFAULT_AS_OF) -> DataFrame:
-    """Nine counters per site; a counter with no findings is 0.
-
-    The five row-level counters come from one aggregate over the current rows;
-    duplicates, anomalies and unmatched names each need their own grouping.
-    """
-    tagged = quality.with_product_category(rows, lookup)
-    broken = F.size(F.filter(quality.rule_checks(), lambda r: r["broken"]))
-    per_row = tagged.groupBy("site").agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.col("product").isNotNull() & F.col("category").isNull()).alias("unmapped_products"),
-        F.count_if(quality.blank_operator()).alias("blank_operator_rows"),
-        F.sum(broken).alias("value_rule_findings"),
-        F.count_if(quality.weekday_mismatch()).alias("weekday_mismatches"))
-    names = ["total_rows", "unmapped_products", "blank_operator_rows", "value_rule_findings", "weekday_mismatches"]
-    found = per_row.select("site", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("metric"), F.col(n).cast("bigint").alias("value")) for n in names])))
-
-    def metric(df: DataFrame, name: str, value) -> DataFrame:
-        return df.groupBy("site").agg(F.lit(name).alias("metric"), value.cast("bigint").alias("value"))
-
-    unmatched = ros.unmatched_operators(rows, roster, as_of=as_of)
-    for part in [metric(quality.duplicate_audit(raw_rows), "duplicate_rows", F.sum("extra_copies")),
-                 metric(quality.output_anomalies(rows), "output_anomalies", F.count("*")),
-                 metric(unmatched, "unmatched_operators", F.count("*")),
-                 metric(unmatched, "active_unmatched_operators", F.count_if(F.col("active")))]:
-        found = found.unionByName(part)
-    grid = rows.select("site").distinct().select(
-        "site", F.explode(F.array(*[F.lit(m) for m in VALIDATION_METRICS])).alias("metric"))
-    return (grid.join(found, ["site", "metric"], "left")
-            .select("site", "metric", F.coalesce("value", F.lit(0)).cast("bigint").alias("value")))
+def validation_counts(checked: DataFrame, roster: DataFrame, as_of: dt.date = quality.DEFAULT_AS_OF) -> DataFrame:
+    """Nine counters per site from its checked rows (see ``findings``); a counter with no findings is 0."""
+    has = {m: F.count_if(F.array_contains("findings", f)) for m, f in (
+        ("unmapped_products", "unmapped_product"), ("blank_operator_rows", "blank_operator"), ("duplicate_rows", "duplicate"),
+        ("weekday_mismatches", "weekday_mismatch"))}
+    broken = F.size(F.array_intersect("findings", F.array(*[F.lit(r) for r in quality.VALUE_RULES])))
+    per_row = checked.groupBy("site").agg(F.count("*").alias("total_rows"), F.sum(broken).alias("value_rule_findings"),
+                                          *[count.alias(metric) for metric, count in has.items()])
+    anomalies = quality.output_anomalies(checked).groupBy("site").agg(F.count("*").alias("output_anomalies"))
+    unmatched = ros.unmatched_operators(checked, roster, as_of=as_of).groupBy("site").agg(
+        F.count("*").alias("unmatched_operators"), F.count_if("active").alias("active_unmatched_operators"))
+    all_counts = per_row.join(anomalies, "site", "left").join(unmatched, "site", "left")
+    return all_counts.select("site", F.inline(F.array(*[F.struct(
+        F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias("value")) for m in VALIDATION_METRICS])))
 
 
 def validation_deltas(counts: DataFrame, history: DataFrame) -> DataFrame:
@@ -170,25 +206,26 @@ def validation_deltas(counts: DataFrame, history: DataFrame) -> DataFrame:
                     (F.col("value") - F.col("previous")).alias("delta"))
 
 
-def publish_gate(rows: DataFrame, raw_rows: DataFrame, lookup: DataFrame, payroll: DataFrame, roster: DataFrame,
-                 sites: DataFrame, as_of: dt.date = quality.DEFAULT_AS_OF, unmapped_limit: int = 5,
-                 mismatch_days: int = 30) -> DataFrame:
-    """Per site: blocked flag and sorted blocking reasons for publishing the candidate tables."""
-    recent_cut = F.date_sub(F.lit(as_of), mismatch_days)
-    per_row = (quality.with_product_category(rows, lookup).groupBy("site").agg(
-        F.count_if(F.col("product").isNotNull() & F.col("category").isNull()).alias("_unmapped"),
-        F.count_if(quality.weekday_mismatch() & (F.col("sheet_date") >= recent_cut)).alias("_wd")))
-    unmapped = per_row.filter(F.col("_unmapped") >= unmapped_limit).select(
-        "site", F.lit("unmapped_products").alias("reason"))
-    wd = per_row.filter(F.col("_wd") > 0).select("site", F.lit("weekday_mismatch").alias("reason"))
-    dups = quality.duplicate_groups(raw_rows).select("site").distinct().withColumn("reason", F.lit("duplicates"))
-    unr = ros.unrostered_employees(payroll, roster).select("site").distinct().withColumn(
-        "reason", F.lit("unrostered"))
-    reasons = unmapped.unionByName(dups).unionByName(unr).unionByName(wd)
-    per = reasons.groupBy("site").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-    out = sites.select("site").distinct().join(per, "site", "left")
-    reasons_col = F.coalesce("reasons", F.array().cast("array<string>"))
-    return out.select("site", (F.size(reasons_col) > 0).alias("blocked"), reasons_col.alias("reasons"))
+def publish_gate(kept: DataFrame, lookup: DataFrame, payroll: DataFrame, roster: DataFrame, sites: DataFrame,
+                 as_of: dt.date = quality.DEFAULT_AS_OF, unmapped_limit: int = 5, mismatch_days: int = 30) -> DataFrame:
+    """Per site: whether its candidate tables must not be published, and the sorted reasons.
+
+    ``kept`` holds the candidate's rows (see ``kept_rows``). Rows typed twice and
+    wrong typed dates are gone from it, so duplicates and misdated rows point to a
+    faulty build.
+    """
+    known = lookup.filter("kind = 'category'").select(F.col("name").alias("output_product"), F.lit(True).alias("_known")).distinct()
+    misdated = (F.col("run_date") >= F.date_sub(F.lit(as_of), mismatch_days)) & (C.weekday_label("run_date") != F.col("sheet"))
+    unmapped = ~C.is_blank("output_product") & F.col("_known").isNull()
+    keys = kept.join(known, "output_product", "left").groupBy(*DEDUP_KEY).agg(
+        F.count("*").alias("_copies"), F.count_if(unmapped).alias("_unmapped"), F.count_if(misdated).alias("_misdated"))
+    found = keys.groupBy("site").agg(*[f(c).alias(c) for f, c in ((F.max, "_copies"), (F.sum, "_unmapped"), (F.sum, "_misdated"))])
+    unrostered = ros.unrostered_employees(payroll, roster).select("site", F.lit(True).alias("_unrostered")).distinct()
+    reasons = F.array_compact(F.array(
+        F.when(F.col("_copies") > 1, "duplicates"), F.when(F.col("_unmapped") >= unmapped_limit, "unmapped_products"),
+        F.when(F.col("_unrostered"), "unrostered"), F.when(F.col("_misdated") > 0, "weekday_mismatch")))
+    out = sites.select("site").distinct().join(found, "site", "left").join(unrostered, "site", "left")
+    return out.select("site", (F.size(reasons) > 0).alias("blocked"), reasons.alias("reasons"))
 
 
 def changed_files(entries: DataFrame, last_write: dt.datetime | None = None, margin_days: int = 3,
@@ -241,14 +278,14 @@ ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY site, line, run_date, shift, machine_name, product, actual_output, operator, machine_hours,
                  man_hours, input_item, actual_input
-    ORDER BY source_row, source_path, entry_id) AS dup_rank
+    ORDER BY source_row, entry_id) AS dup_rank
   FROM repaired
 )
 """
 
 PRODUCTION_TABLE_SQL = f"""
 WITH {PRODUCTION_RANKED_SQL}
-SELECT site, line, run_date, week_start, week_end, shift, machine_name, input_item,
+SELECT entry_id, site, line, run_date, week_start, week_end, shift, machine_name, input_item,
   coalesce(actual_input, 0.0) AS actual_input, product AS output_product,
   coalesce(actual_output, 0.0) AS actual_output, coalesce(machine_hours, 0.0) AS machine_hours,
   coalesce(man_hours, 0.0) AS man_hours, operator, comment,
@@ -263,6 +300,30 @@ SELECT site, line, run_date, week_start, week_end, shift, machine_name, input_it
 FROM ranked WHERE dup_rank = 1
 """
 
+PUBLISH_GATE_SQL = f"""
+WITH {PRODUCTION_RANKED_SQL},
+kept AS (SELECT * FROM ranked WHERE dup_rank = 1),
+reasons AS (
+  SELECT site, 'unmapped_products' AS reason FROM kept
+  WHERE product IS NOT NULL AND product NOT IN (SELECT name FROM product_lookup WHERE kind = 'category')
+  GROUP BY site HAVING count(*) >= 5
+  UNION
+  SELECT site, 'duplicates' FROM kept
+  GROUP BY site, line, run_date, shift, machine_name, product, actual_output, operator, machine_hours, man_hours,
+           input_item, actual_input HAVING count(*) > 1
+  UNION
+  SELECT site, 'unrostered' FROM payroll_rows p
+  WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.site = p.site AND r.employee_name = p.employee_name)
+  UNION
+  SELECT site, 'weekday_mismatch' FROM kept
+  WHERE run_date >= DATE '{quality.DEFAULT_AS_OF}' - 30 AND strftime(run_date, '%a') <> sheet
+),
+sites AS (SELECT DISTINCT site FROM shift_entries)
+SELECT s.site, count(r.reason) > 0 AS blocked,
+       coalesce(list_sort(list(r.reason) FILTER (WHERE r.reason IS NOT NULL)), []::VARCHAR[]) AS reasons
+FROM sites s LEFT JOIN reasons r USING (site) GROUP BY s.site
+"""
+
 REJECTED_ROWS_SQL = f"""
 WITH {PRODUCTION_RANKED_SQL}
 SELECT entry_id, site, source_path, source_row, reason FROM marked WHERE reason IS NOT NULL
@@ -270,6 +331,30 @@ UNION ALL
 SELECT entry_id, site, source_path, source_row, 'duplicate' FROM ranked WHERE dup_rank > 1
 """
 
+WEEKLY_TOTAL_CHANGES_SQL = f"""
+WITH old_entries AS (SELECT * FROM shift_entries WHERE delivered_at < TIMESTAMP '2026-12-01 00:00:00'),
+o AS (SELECT site, machine_name, week_start, count(*) AS n, sum(actual_output) AS w, sum(man_hours) AS h
+      FROM ({PRODUCTION_TABLE_SQL.replace("shift_entries", "old_entries")}) GROUP BY ALL),
+c AS (SELECT site, machine_name, week_start, count(*) AS n, sum(actual_output) AS w, sum(man_hours) AS h
+      FROM ({PRODUCTION_TABLE_SQL}) GROUP BY ALL)
+SELECT site, machine_name, week_start,
+  CASE WHEN o.n IS NULL THEN 'added' WHEN c.n IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  coalesce(o.n, 0) AS old_rows, coalesce(c.n, 0) AS new_rows, coalesce(o.w, 0) AS old_output, coalesce(c.w, 0) AS new_output,
+  coalesce(o.h, 0) AS old_man_hours, coalesce(c.h, 0) AS new_man_hours
+FROM o FULL JOIN c USING (site, machine_name, week_start)
+WHERE coalesce(o.n, 0) <> coalesce(c.n, 0) OR abs(coalesce(o.w, 0) - coalesce(c.w, 0)) > 0.01
+   OR abs(coalesce(o.h, 0) - coalesce(c.h, 0)) > 0.01
+"""
+
+PRODUCT_MIX_SQL = f"""
+WITH p AS ({PRODUCTION_TABLE_SQL}),
+m AS (SELECT p.site, CAST(date_trunc('month', p.run_date) AS DATE) AS month, coalesce(l.target, 'Other') AS category,
+        sum(actual_output) AS output, sum(man_hours) AS man_hours,
+        sum(labor_cost) FILTER (WHERE actual_output > 0) / sum(actual_output) FILTER (WHERE actual_output > 0) AS cost_per_pound
+      FROM p LEFT JOIN product_lookup l ON l.kind = 'category' AND l.name = p.output_product GROUP BY ALL)
+SELECT *, output / nullif(sum(output) OVER (PARTITION BY site, month), 0) AS share FROM m
+"""
+
 CHANGED_FILES_SQL = """
 SELECT source_path, min(site) AS site, max(delivered_at) AS delivered_at, 'full' AS mode
 FROM shift_entries GROUP BY source_path

@@ -22,6 +22,9 @@ DUPLICATE_KEY = ["line", "run_date", "shift", "machine_name", "output_product",
                  "machine_hours", "man_hours", "input_item", "actual_input"]
 
 
+VALUE_RULES = ["output_over_50000", "machine_hours_over_24", "man_hours_per_person_over_16", "rate_over_5000"]
+
+
 def blank_operator():
     return C.is_blank("operator")
 
@@ -344,33 +347,6 @@ SELECT f.entry_id, f.product, coalesce(c.target, 'Other') AS category
 FROM f LEFT JOIN product_lookup c ON c.kind = 'category' AND c.name = f.product
 """
 
-PUBLISH_GATE_SQL = f"""
-WITH {CURRENT_ROWS_SQL},
-p AS (SELECT site, nullif(regexp_replace(output_product, '^\\s+|\\s+$', '', 'g'), '') AS tp FROM cur_raw),
-f AS (SELECT p.site, coalesce(t.target, p.tp) AS product
-      FROM p LEFT JOIN product_lookup t ON t.kind = 'typo' AND t.name = p.tp),
-raw AS (SELECT r.*, c.run_date FROM cur_raw r JOIN cur c USING (entry_id)),
-reasons AS (
-  SELECT f.site, 'unmapped_products' AS reason
-  FROM f LEFT JOIN product_lookup c ON c.kind = 'category' AND c.name = f.product
-  WHERE f.product IS NOT NULL AND c.name IS NULL GROUP BY f.site HAVING count(*) >= 5
-  UNION
-  SELECT site, 'duplicates' FROM raw
-  GROUP BY site, line, run_date, shift, machine_name, output_product, actual_output, operator, machine_hours,
-           man_hours, input_item, actual_input HAVING count(*) > 1
-  UNION
-  SELECT site, 'unrostered' FROM payroll_rows p
-  WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.site = p.site AND r.employee_name = p.employee_name)
-  UNION
-  SELECT site, 'weekday_mismatch' FROM cur_raw
-  WHERE sheet_date IS NOT NULL AND sheet_date >= DATE '{DEFAULT_AS_OF}' - 30 AND strftime(sheet_date, '%a') <> sheet
-),
-sites AS (SELECT DISTINCT site FROM shift_entries)
-SELECT s.site, count(r.reason) > 0 AS blocked,
-       coalesce(list_sort(list(r.reason) FILTER (WHERE r.reason IS NOT NULL)), []::VARCHAR[]) AS reasons
-FROM sites s LEFT JOIN reasons r USING (site) GROUP BY s.site
-"""
-
 OUTPUT_WITHOUT_HOURS_SQL = f"""
 WITH {CURRENT_ROWS_SQL},
 m AS (SELECT site, max(run_date) AS mx FROM curd GROUP BY site),

@@ -7,10 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from millstat.operators import current as cur
+from millstat.operators import findings as fd
 from millstat.operators import production as prod
 from millstat.operators import quality as q
 from millstat.operators import roster as ros
 from millstat.sources import Tables
+from millstat.sources.results import written_once
 
 
 def _rows(t: Tables) -> DataFrame:
@@ -93,9 +95,18 @@ def growth_guard(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.
     return prod.growth_guard(t.shift_entries, t.product_lookup, cutoff=cutoff)
 
 
-def validation_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:
+def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return prod.validation_counts(_rows(t), _raw_rows(t), t.product_lookup, t.roster, as_of=as_of)
+    return written_once(fd.checked_rows(t.shift_entries, t.product_lookup), "checked_rows")
+
+
+def row_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rows that break a check, each with all its findings."""
+    return fd.row_findings(_checked(spark, tables_dir))
+
+
+def validation_counts(spark: SparkSession, tables_dir: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:
+    return prod.validation_counts(_checked(spark, tables_dir), Tables(spark, tables_dir).roster, as_of=as_of)
 
 
 def validation_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,10 +116,21 @@ def validation_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_gate(spark: SparkSession, tables_dir: str, as_of: dt.date = q.DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return prod.publish_gate(_rows(t), _raw_rows(t), t.product_lookup, t.payroll_rows, t.roster,
+    return prod.publish_gate(prod.kept_rows(t.shift_entries, t.product_lookup), t.product_lookup, t.payroll_rows, t.roster,
                              t.shift_entries.select("site"), as_of=as_of)
 
 
+def weekly_total_changes(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 12, 1)) -> DataFrame:
+    """Weekly machine totals that deliveries since ``cutoff`` would change in the production table."""
+    t = Tables(spark, tables_dir)
+    return prod.weekly_total_changes(t.shift_entries, t.product_lookup, cutoff)
+
+
+def product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly output, labour cost per pound and share of output of each product category."""
+    return prod.product_mix(production_table(spark, tables_dir), Tables(spark, tables_dir).product_lookup)
+
+
 def changed_files(spark: SparkSession, tables_dir: str, last_write: dt.datetime | None = None,
                   margin_days: int = 3, full: bool = False) -> DataFrame:
     return prod.changed_files(Tables(spark, tables_dir).shift_entries, last_write, margin_days, full)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millstat.operators import crew as cw
 from millstat.operators import current as cur
 from millstat.sources import Tables
+from millstat.sources.results import written_once
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def operator_productivity(spark: SparkSession, tables_dir: str, n: int = 20) ->
 
 
 def operator_machine_matrix(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return cw.operator_machine_matrix(_alloc(spark, tables_dir), Tables(spark, tables_dir).machines, n)
+    hours = cw.operator_machine_hours(_alloc(spark, tables_dir))
+    return cw.operator_machine_matrix(written_once(hours, "operator_machine_hours"), Tables(spark, tables_dir).machines, n)
 
 
 def operator_trend(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

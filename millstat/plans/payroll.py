@@ -10,6 +10,7 @@ from millstat.operators import payroll as pr
 from millstat.operators import profit as pf
 from millstat.operators import roster as ros
 from millstat.sources import Tables
+from millstat.sources.results import written_once
 
 
 def payroll_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,12 +71,14 @@ def period_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return ros.match_names(t.payroll_rows, cw.operator_profiles(cur.current_rows(t.shift_entries)))
+    profiles = cw.operator_profiles(cur.current_rows(t.shift_entries))
+    return ros.match_names(t.payroll_rows, written_once(profiles.select("site", "crew_name"), "crew_names"))
 
 
 def roster_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return ros.roster_bootstrap(t.payroll_rows, cur.current_rows(t.shift_entries))
+    rows = cur.current_rows(t.shift_entries).select("site", "machine_name", "man_hours", "operator")
+    return ros.roster_bootstrap(t.payroll_rows, written_once(rows, "crew_rows"))
 
 
 def _base(spark: SparkSession, tables_dir: str) -> DataFrame:

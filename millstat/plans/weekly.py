@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstat.operators import current as cur
-from millstat.operators import quality as q
 from millstat.operators import weekly as wk
+from millstat.operators.findings import checked_rows
 from millstat.sources import Tables
+from millstat.sources.results import written_once
 
 
 def _weekly(spark: SparkSession, tables_dir: str, support: bool = False, **kw) -> DataFrame:
@@ -61,7 +62,7 @@ def recent_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_vs_baseline(spark: SparkSession, tables_dir: str, cost_threshold: float = 0.10) -> DataFrame:
-    return wk.latest_vs_baseline(_weekly(spark, tables_dir), cost_threshold=cost_threshold)
+    return wk.latest_vs_baseline(written_once(_weekly(spark, tables_dir), "weekly_rollup"), cost_threshold=cost_threshold)
 
 
 def last_n_weeks(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -69,14 +70,14 @@ def last_n_weeks(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 
 def site_comparison(spark: SparkSession, tables_dir: str, n: int = 12) -> DataFrame:
-    return wk.site_comparison(_weekly(spark, tables_dir, keep_numerators=True), n=n)
+    return wk.site_comparison(written_once(_weekly(spark, tables_dir, keep_numerators=True), "weekly_rollup"), n=n)
 
 
 def site_week_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per site and machine for the site's latest week: totals, running
     mean, target status and data-quality counts."""
     t = Tables(spark, tables_dir)
-    rows = cur.current_rows(t.shift_entries)
+    rows = written_once(checked_rows(t.shift_entries, t.product_lookup), "checked_rows")
     weekly = wk.weekly_rollup(rows)
     latest = weekly.join(weekly.groupBy("site").agg(F.max("week_start").alias("week_start")),
                          ["site", "week_start"], "left_semi")
@@ -84,10 +85,9 @@ def site_week_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     support = wk.weekly_rollup(rows, support=True)
     tva = wk.target_vs_actual(support, t.machines).select("site", "machine_name", "week_start", "target", "hit")
     score = wk.target_scorecard(support, t.machines).select("site", "machine_name", "misses")
-    products = q.with_product_category(rows, t.product_lookup)
-    counts = (products.groupBy("site", "machine_name", "week_start").agg(
-        F.count_if(q.blank_operator()).alias("blank_operator_rows"),
-        F.count_if(F.col("product").isNotNull() & F.col("category").isNull()).alias("unmapped_product_rows")))
+    counts = (rows.groupBy("site", "machine_name", "week_start").agg(
+        F.count_if(F.array_contains("findings", "blank_operator")).alias("blank_operator_rows"),
+        F.count_if(F.array_contains("findings", "unmapped_product")).alias("unmapped_product_rows")))
     keys = ["site", "machine_name", "week_start"]
     out = (latest.join(ra, keys, "left").join(tva, keys, "left").join(score, ["site", "machine_name"], "left")
            .join(counts, keys, "left"))

@@ -12,6 +12,7 @@ driver out of the data path and lets any batch be re-run safely.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,14 @@ def run_available(query_builder, checkpoint: str):
 
 
 def job_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job under the cluster's shared checkpoint folder."""
+    """A fresh folder for one run of a job under the cluster's shared checkpoint folder.
+
+    A local session without such a folder gets a temporary one.
+    """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="millstat-"))
+        base = checkpoint_dir(spark)
     return os.path.join(base.replace("file:", ""), name, uuid.uuid4().hex)

@@ -139,20 +139,16 @@ def run_incremental_refresh(spark: SparkSession, landing: str, lookup: DataFrame
         held = read_or_empty(spark, pending_dir, "site STRING, week_start DATE, shift STRING, batch_id BIGINT")
         held = held.filter(F.col("batch_id") == batch_id - 1).select(*slices)
         touched = batch.select(*slices).unionByName(held).distinct().checkpoint()
-        # The weeks of a batch are few; as a list they prune the stored deliveries at the scan.
-        weeks = [r["week_start"] for r in touched.select("week_start").distinct().collect()]
-        if not weeks:
+        if touched.isEmpty():
             return
         stored = (spark.read.schema(SCHEMAS["shift_entries"] + ", batch_id INT").parquet(entries_dir)
                   .join(touched.select("site").distinct(), "site", "left_semi")
                   .drop("batch_id").dropDuplicates(["entry_id"]))
-        rows = cur.current_rows(stored)
-        raw = cur.with_run_date(cur.current_entries(stored))
-        gate = prod.publish_gate(rows, raw, lookup, payroll, roster, stored.select("site"), as_of=as_of).checkpoint()
+        kept = prod.kept_rows(stored, lookup).checkpoint()
+        gate = prod.publish_gate(kept, lookup, payroll, roster, stored.select("site"), as_of=as_of).checkpoint()
         blocked = gate.filter("blocked").select("site")
         write_batch(touched.join(blocked, "site", "left_semi"), pending_dir, batch_id)
-        due = stored.filter(F.col("week_start").isin(weeks)).join(touched, slices, "left_semi")
-        candidate = prod.production_table(due, lookup)
+        candidate = prod.as_production(kept.join(touched, slices, "left_semi"))
         replace_partitions(candidate, touched.join(blocked, "site", "left_anti"), table_dir, ["week_start", "shift"])
         counts = candidate.groupBy("site").agg(F.count("*").alias("candidate_rows"))
         log = (gate.join(counts, "site", "left")
@@ -179,7 +175,7 @@ def refresh_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _production_schema(spark: SparkSession) -> str:
-    return ("site STRING, line STRING, run_date DATE, week_end DATE, machine_name STRING, input_item STRING, "
+    return ("entry_id BIGINT, site STRING, line STRING, run_date DATE, week_end DATE, machine_name STRING, input_item STRING, "
             "actual_input DOUBLE, output_product STRING, actual_output DOUBLE, machine_hours DOUBLE, "
             "man_hours DOUBLE, operator STRING, comment STRING, labor_cost DOUBLE, total_expense DOUBLE, "
             "output_per_hour DOUBLE, cost_per_pound DOUBLE, quality_score INT, date_corrected BOOLEAN, "

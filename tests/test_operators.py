@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
-from millstat.operators import crew, current as cur, daily, ingest, payroll, production, profit, quality, runlog
+from millstat.operators import crew, current as cur, daily, findings, ingest, payroll, production, profit, quality, runlog
 from millstat.sources.tables import SCHEMAS
 from tests.builders import entries, lookup
 
@@ -98,7 +98,7 @@ def test_duplicates_count_extra_copies(spark):
     raw = cur.with_run_date(cur.current_entries(e))
     row = one(quality.duplicate_audit(raw))
     assert (row["extra_copies"], row["groups"]) == (2, 1)
-    table = production.production_table(e, lookup(spark), with_entry_id=True)
+    table = production.production_table(e, lookup(spark))
     assert sorted(r["entry_id"] for r in table.collect()) == [1, 4]
     rejected = production.rejected_rows(e, lookup(spark)).collect()
     assert sorted((r["entry_id"], r["reason"]) for r in rejected) == [(2, "duplicate"), (3, "duplicate")]
@@ -116,13 +116,11 @@ def test_production_table_drops_templates_and_empties(spark):
     assert reasons == ["empty", "template", "template", "template"]
 
 
-def _gate(spark, e, payroll_rows=None, roster_rows=None):
+def _gate(spark, e, payroll_rows=None, roster_rows=None, as_of=D(2027, 1, 11)):
     pay = spark.createDataFrame(payroll_rows or [], SCHEMAS["payroll_rows"])
     ros = spark.createDataFrame(roster_rows or [], SCHEMAS["roster"])
-    rows = cur.current_rows(e)
-    raw = cur.with_run_date(cur.current_entries(e))
-    return one(production.publish_gate(rows, raw, lookup(spark), pay, ros, e.select("site"),
-                                       as_of=D(2027, 1, 11)))
+    kept = production.kept_rows(e, lookup(spark))
+    return one(production.publish_gate(kept, lookup(spark), pay, ros, e.select("site"), as_of=as_of))
 
 
 def test_gate_blocks_on_five_unmapped_rows(spark):
@@ -131,9 +129,53 @@ def test_gate_blocks_on_five_unmapped_rows(spark):
     assert _gate(spark, entries(spark, five[:3]))["blocked"] is False
 
 
-def test_gate_blocks_on_duplicate(spark):
-    row = _gate(spark, entries(spark, [{}, {}]))
-    assert row["blocked"] and row["reasons"] == ["duplicates"]
+def test_gate_passes_rows_typed_twice_and_wrong_dates(spark):
+    e = entries(spark, [{}, {}, {"sheet": "Tue", "sheet_date": D(2026, 4, 16)}])
+    assert tuple(_gate(spark, e, as_of=D(2026, 4, 20))) == ("site-a", False, [])
+
+
+def test_gate_stops_a_faulty_candidate(spark):
+    kept = production.kept_rows(entries(spark, [{}, {"machine_name": "GRINDER"}]), lookup(spark))
+    faulty = kept.unionByName(kept.filter("machine_name = 'GRINDER'")).withColumn("sheet", F.lit("Tue"))
+    pay, ros = (spark.createDataFrame([], SCHEMAS[n]) for n in ("payroll_rows", "roster"))
+    row = one(production.publish_gate(faulty, lookup(spark), pay, ros, kept.select("site"), as_of=D(2026, 4, 20)))
+    assert row["blocked"] and row["reasons"] == ["duplicates", "weekday_mismatch"]
+
+
+def test_product_mix_by_hand(spark):
+    rows = [{"output_product": "PP Resin", "actual_output": 300.0, "man_hours": 4.0},
+            {"output_product": "PP resin", "actual_output": 100.0, "man_hours": 2.0, "operator": "Bob"},
+            {"output_product": "PP resin", "actual_output": 0.0, "man_hours": 9.0},
+            {"output_product": " ", "actual_output": 600.0, "man_hours": 0.0},
+            {"output_product": "Cardboard Bales", "actual_output": 0.0, "man_hours": 1.0},
+            {"site": "site-b", "actual_output": 0.0, "man_hours": 1.0}]
+    got = production.product_mix(production.production_table(entries(spark, rows), lookup(spark)), lookup(spark))
+    april = D(2026, 4, 1)
+    assert sorted(map(tuple, got.collect())) == [
+        ("site-a", april, "Other", 600.0, 1.0, 0.6, 0.0), ("site-a", april, "PP - Resin", 400.0, 15.0, 0.4, 0.375),
+        ("site-b", april, "Fiber - Bales", 0.0, 1.0, None, None)]
+
+
+def test_weekly_total_changes_by_hand(spark):
+    late = {"delivered_at": dt.datetime(2026, 12, 2), "source_path": "reports/b.xlsx"}
+    rows = [{}, {"shift": "2nd"}, {"machine_name": "GRINDER"}, {"machine_name": "GRINDER", "line": "L2"},
+            # The first shift is sent again without the grinder's row and with one of a new machine; line 2 as it was.
+            late | {"actual_output": 150.0}, late | {"machine_name": "SHREDDER"}, late | {"machine_name": "GRINDER", "line": "L2"}]
+    got = production.weekly_total_changes(entries(spark, rows), lookup(spark)).collect()
+    week = D(2026, 4, 13)
+    assert sorted(map(tuple, got)) == [
+        ("site-a", "BALER 1", week, "changed", 2, 2, 200.0, 250.0, 4.0, 4.0), ("site-a", "GRINDER", week, "changed", 2, 1, 200.0, 100.0, 4.0, 2.0),
+        ("site-a", "SHREDDER", week, "added", 0, 1, 0.0, 100.0, 0.0, 2.0)]
+    assert production.weekly_total_changes(entries(spark, rows), lookup(spark), dt.datetime(2027, 1, 1)).count() == 0
+
+
+def test_findings_by_hand(spark):
+    rows = [{"operator": " ,", "output_product": "cardboard bales"}, {"operator": None, "sheet_date": D(2026, 4, 14)}, {}, {},
+            {"machine_hours": None, "actual_output": 60000.0, "man_hours": 40.0, "operator": "Ann, Bob"}, {"actual_output": 11000.0}]
+    checked = findings.checked_rows(entries(spark, rows), lookup(spark))
+    assert {r["entry_id"]: r["findings"] for r in findings.row_findings(checked).collect()} == {
+        1: ["unmapped_product"], 2: ["blank_operator", "weekday_mismatch"], 4: ["duplicate"],
+        5: ["man_hours_per_person_over_16", "output_over_50000", "output_without_hours"], 6: ["rate_over_5000"]}
 
 
 def test_reconciliation_buckets_and_costs(spark):

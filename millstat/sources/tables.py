@@ -44,6 +44,7 @@ SCHEMAS = {
         "weekly_target_lbs DOUBLE, sale_price DOUBLE, buy_price DOUBLE, overhead_per_lb DOUBLE"
     ),
     "product_lookup": "name STRING, kind STRING, target STRING",
+    "product_rulings": "ruling_id BIGINT, site STRING, product STRING, category STRING, ruled_at TIMESTAMP",
 }
 
 

@@ -7,7 +7,7 @@ Every window here runs on weekly or monthly rows, never on raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstat.functions import columns as C
@@ -17,20 +17,28 @@ WEEKLY_METRICS = ["output", "machine_hours", "man_hours", "labor_cost", "total_e
                   "output_per_machine_hour", "output_per_man_hour", "cost_per_pound"]
 
 
-def _weekly_sums(rows: DataFrame, keys: list[str], labor_rate: float) -> DataFrame:
-    """One conditional aggregate per key: totals and the matched numerators of the rates."""
-    ok_mh = C.hours_in_day("machine_hours")
-    out = F.col("actual_output")
-    return (rows.groupBy(*keys).agg(
-        F.sum(out).alias("output"),
-        F.sum(F.when(ok_mh, F.col("machine_hours")).otherwise(0.0)).alias("machine_hours"),
-        F.sum("man_hours").alias("man_hours"),
-        F.sum(F.when(ok_mh, out).otherwise(0.0)).alias("_out_mh"),
-        F.sum(F.when(F.col("man_hours") > 0, out).otherwise(0.0)).alias("_out_man"),
-        F.sum(F.when(out > 0, F.col("man_hours") * labor_rate).otherwise(0.0)).alias("_exp_out"),
-        F.sum(F.when(out > 0, out).otherwise(0.0)).alias("_pos_out"),
-    ).withColumn("labor_cost", F.col("man_hours") * labor_rate)
-     .withColumn("total_expense", F.col("labor_cost")))
+def weekly_measures(labor_rate: float = LABOR_RATE) -> dict[str, Column]:
+    """What an active row adds to its week: totals, and numerators of only the rows that have the matching hours."""
+    ok_mh, out = C.hours_in_day("machine_hours"), F.col("actual_output")
+    return {
+        "output": out,
+        "machine_hours": F.when(ok_mh, F.col("machine_hours")).otherwise(0.0),
+        "man_hours": F.col("man_hours"),
+        "_out_mh": F.when(ok_mh, out).otherwise(0.0),
+        "_out_man": F.when(F.col("man_hours") > 0, out).otherwise(0.0),
+        "_exp_out": F.when(out > 0, F.col("man_hours") * labor_rate).otherwise(0.0),
+        "_pos_out": F.when(out > 0, out).otherwise(0.0),
+    }
+
+
+def with_weekly_rates(weekly: DataFrame, labor_rate: float = LABOR_RATE) -> DataFrame:
+    """Costs and rates from weekly sums of the measures; a zero denominator gives NULL."""
+    return weekly.withColumn("labor_cost", F.col("man_hours") * labor_rate).withColumns({
+        "total_expense": F.col("labor_cost"),
+        "output_per_machine_hour": C.safe_div("_out_mh", "machine_hours"),
+        "output_per_man_hour": C.safe_div("_out_man", "man_hours"),
+        "cost_per_pound": C.safe_div("_exp_out", "_pos_out"),
+    })
 
 
 def weekly_rollup(rows: DataFrame, labor_rate: float = LABOR_RATE, support: bool = False,
@@ -44,16 +52,12 @@ def weekly_rollup(rows: DataFrame, labor_rate: float = LABOR_RATE, support: bool
     active = rows.filter(is_active())
     if support:
         active = support_output(active)
-    weekly = _weekly_sums(active, ["site", "machine_name", "week_start"], labor_rate)
-    weekly = weekly.withColumns({
-        "output_per_machine_hour": C.safe_div("_out_mh", "machine_hours"),
-        "output_per_man_hour": C.safe_div("_out_man", "man_hours"),
-        "cost_per_pound": C.safe_div("_exp_out", "_pos_out"),
-    })
+    weekly = active.groupBy("site", "machine_name", "week_start").agg(
+        *[F.sum(value).alias(name) for name, value in weekly_measures(labor_rate).items()])
     cols = ["site", "machine_name", "week_start"] + WEEKLY_METRICS
     if keep_numerators:
         cols.append("_out_mh")
-    return weekly.select(*cols)
+    return with_weekly_rates(weekly, labor_rate).select(*cols)
 
 
 def shift_rollup(rows: DataFrame, labor_rate: float = LABOR_RATE,

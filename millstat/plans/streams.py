@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millstat.operators import rollups
 from millstat.sources import Tables
 from millstat.sources.sinks import is_folder, path_exists
 from millstat.sources.tables import table_path
@@ -31,6 +32,14 @@ def slice_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.slice_state(spark, out)
 
 
+def weekly_total_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each weekly machine total since the first delivery."""
+    out = job_root(spark, "weekly_total_history")
+    folder, names = landing(spark, tables_dir, "shift_entries")
+    jobs.run_delivery_sums(spark, folder, out, glob=names)
+    return rollups.total_history(jobs.sums_state(spark, out))
+
+
 def workbook_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_root(spark, "workbook_stream_ingest")
     folder, names = landing(spark, tables_dir, "sheet_rows")

@@ -19,6 +19,7 @@ from millstat.operators import current as cur
 from millstat.operators import ingest as ig
 from millstat.operators import production as prod
 from millstat.operators import quality as q
+from millstat.operators import rollups
 from millstat.sources.sinks import read_or_empty, replace_partitions
 from millstat.sources.tables import SCHEMAS
 from millstat.streaming.batches import read_batches, run_available, stream_files, write_batch
@@ -54,6 +55,24 @@ def slice_state(spark: SparkSession, out_dir: str) -> DataFrame:
                       F.col("_c.rows").alias("rows"), "last_delivered_at")
 
 
+# --- sums per delivered workbook ---------------------------------------------------------------
+
+def run_delivery_sums(spark: SparkSession, landing: str, out_dir: str, glob: str = "*.parquet",
+                      max_files_per_trigger: int | None = None) -> None:
+    """Reduce arriving workbook rows to sums per workbook, machine and day; late ones of any age count."""
+    stream = stream_files(spark, landing, SCHEMAS["shift_entries"], glob, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(rollups.delivery_sums(batch), os.path.join(out_dir, "sums"), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(handle), os.path.join(out_dir, "_checkpoint"))
+
+
+def sums_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sums of all workbooks so far; a workbook may have come in several files and batches."""
+    return read_batches(spark, os.path.join(out_dir, "sums"), rollups.SUMS_SCHEMA)
+
+
 # --- workbook ingest -----------------------------------------------------------------------
 
 def run_workbook_ingest(spark: SparkSession, landing: str, machines: DataFrame, out_dir: str,

@@ -15,9 +15,11 @@ from millstat.operators.quality import blank_operator
 from millstat.operators.weekly import last_site_weeks
 
 
-def crew_allocation(rows: DataFrame, labor_rate: float = LABOR_RATE) -> DataFrame:
+def crew_allocation(rows: DataFrame, labor_rate: float = LABOR_RATE, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (entry, name position), with output, hours and labour divided by crew size.
 
+    ``carry`` names further columns of the row to keep.
+
     Keeps ``row_man_hours`` (the source row's man hours) for the operator KPIs,
     which only count rows with man hours.
     """
@@ -34,7 +36,7 @@ def crew_allocation(rows: DataFrame, labor_rate: float = LABOR_RATE) -> DataFram
         (F.col("actual_output") / crew).alias("output"), (F.col("machine_hours") / crew).alias("machine_hours"),
         (F.col("man_hours") / crew).alias("man_hours"),
         (F.col("man_hours") * labor_rate / crew).alias("labor_cost"),
-        F.col("man_hours").alias("row_man_hours"))
+        F.col("man_hours").alias("row_man_hours"), *carry)
 
 
 ALLOCATION_COLUMNS = ["entry_id", "position", "site", "week_start", "shift", "machine_name", "operator_name",

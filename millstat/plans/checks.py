@@ -11,6 +11,7 @@ from millstat.operators import findings as fd
 from millstat.operators import production as prod
 from millstat.operators import quality as q
 from millstat.operators import roster as ros
+from millstat.operators import sharing
 from millstat.sources import Tables
 from millstat.sources.results import written_once
 
@@ -85,6 +86,13 @@ def production_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prod.production_table(t.shift_entries, t.product_lookup)
 
 
+def shareable_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The production table without names of persons and without costs."""
+    t = Tables(spark, tables_dir)
+    table = written_once(production_table(spark, tables_dir).select(*sharing.SHARED_COLUMNS, "operator", "comment"), "shared_rows")
+    return sharing.shareable_production(table, table.select("site", "operator").distinct(), t.payroll_rows)
+
+
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return prod.rejected_rows(t.shift_entries, t.product_lookup)

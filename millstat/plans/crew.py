@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millstat.operators import crew as cw
 from millstat.operators import current as cur
+from millstat.operators import operator_index as index
+from millstat.operators.production import production_table
 from millstat.sources import Tables
 from millstat.sources.results import written_once
 
@@ -57,3 +59,9 @@ def operator_capture(spark: SparkSession, tables_dir: str, weeks: int = 12) -> D
 
 def blank_signatures(spark: SparkSession, tables_dir: str, weeks: int = 12) -> DataFrame:
     return cw.blank_signatures(_rows(spark, tables_dir), weeks=weeks)
+
+
+def operator_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every operator's output against the normal rate of the same machines and products."""
+    t = Tables(spark, tables_dir)
+    return index.operator_index(production_table(t.shift_entries, t.product_lookup))

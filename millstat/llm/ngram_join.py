@@ -113,7 +113,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     dealt = (entries.join(boxes, "key").select("key", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
              .select("key", "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     dealt = stored(dealt, "boxes")
-    links = (dealt.join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("key", "low", "high")
+    # Boxes grow with the texts, so they are merged with them and never sent to every task.
+    links = (dealt.hint("merge").join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("key", "low", "high")
              .applyInPandas(_linked_in_box(percent), LINKS))
     groups = components(links)
     of_set = sets.join(groups, sets["doc_id"] == groups["node"], "left").select(

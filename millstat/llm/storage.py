@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import gc
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millstat.session import checkpoint_dir
 
+_NOTES: list[list[str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder of ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
@@ -35,15 +40,30 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
+    for paths in _NOTES:
+        paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove(df: DataFrame) -> None:
-    """Delete the files of a table that ``stored`` wrote in this run, once nothing reads it any more."""
-    spark = df.sparkSession
+@contextlib.contextmanager
+def noting_tables(paths: list[str]) -> Iterator[None]:
+    """Add to ``paths`` what ``stored`` writes in the meantime, for ``delete_tables``."""
+    _NOTES.append(paths)
+    try:
+        yield
+    finally:
+        _NOTES.remove(paths)
+
+
+def delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables that ``stored`` wrote in this run, once no result that reads them is still to be computed.
+
+    Spark deletes the shuffle files behind them when their last reference is gone,
+    which the driver notices only when it collects garbage.
+    """
     jvm = spark.sparkContext._jvm
-    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
-        if folder.startswith(("file:" + shared_folder(spark).replace("file://", "").replace("file:", ""),
-                              shared_folder(spark))):
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    while paths:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    gc.collect()
+    jvm.System.gc()

@@ -1,9 +1,10 @@
 """A small causal self-attention model over token ids, trained and run in numpy.
 
-Each position looks at itself and at the positions before it, within its text
-and its window. What it finds gives the probability of the next id's class; the
-id's share of its class in the corpus gives the rest. The most frequent ids are
-classes of their own.
+Texts of one kind, such as a language, continue an id alike. So the model holds, for
+each of several kinds of text, how often every common id follows every other one.
+Self-attention decides how much each kind counts at a position: it looks at the ids
+up to there, within the text and the window, and what it finds weighs the kinds.
+Less common ids share one row and are told apart by their share in the corpus.
 """
 
 from __future__ import annotations
@@ -12,37 +13,67 @@ import copy
 
 import numpy as np
 
-CLASSES, OWN, ROWS, WIDTH, NEW, BEFORE = 384, 320, 4096, 16, 24, 8
+KINDS, ROWS, WIDTH, NEW, BEFORE = 8, 1024, 4, 16, 24
+
+_ALL = np.ones((KINDS, 1), np.float32)
 
 
 class AttentionModel:
     """Scores streams of ids in which ``end`` opens and closes every text."""
 
-    def __init__(self, counts: np.ndarray, end: int, seed: int = 7):
-        draw = np.random.default_rng(seed)
+    def __init__(self, counts: np.ndarray, end: int):
         self.end = end
-        share = counts + 0.1
+        share = (counts + 0.1) / (counts + 0.1).sum()
         order = np.argsort(-share, kind="stable")
-        self.classes = np.empty(len(counts), np.int64)
-        own, others = order[:OWN], order[OWN:]
-        self.classes[own] = np.arange(len(own))
-        # The others are dealt out by frequency, so that ids of one class are about as common.
-        mass = np.cumsum(share[others]) / share[others].sum()
-        self.classes[others] = OWN + np.minimum(mass * (CLASSES - OWN), CLASSES - OWN - 1).astype(np.int64)
-        total = np.bincount(self.classes, share, CLASSES)
-        self.inside = np.log(share / total[self.classes])
-        # Common ids have a vector each; rare ones share the last few.
-        self.rows = np.empty(len(counts), np.int32)
-        self.rows[order] = np.where(np.arange(len(counts)) < ROWS - 64, np.arange(len(counts)), ROWS - 64 + np.arange(len(counts)) % 64)
-        tables = {name: draw.normal(0, 0.1, (ROWS, WIDTH)) for name in ("own", "query", "key", "value")}
-        self.weights = {k: v.astype(np.float32) for k, v in (tables | {
-            "near": np.zeros(NEW + BEFORE), "out": draw.normal(0, 0.1, (WIDTH, CLASSES)), "bias": np.log(np.maximum(total / total.sum(), 1e-12))}).items()}
+        self.rows = np.full(len(counts), ROWS - 1, np.int32)
+        self.rows[order[:ROWS - 1]] = np.arange(min(ROWS - 1, len(counts)))
+        self.row_share = np.maximum(np.bincount(self.rows, share, ROWS), 1e-12)
+        self.inside = np.log(share / self.row_share[self.rows])
+        self.kinds = np.zeros((ROWS, KINDS), np.float32)
+        self.follow = np.repeat(self.row_share.astype(np.float32), KINDS).reshape(1, ROWS, KINDS).repeat(ROWS, 0).reshape(-1, KINDS)
         distance = np.arange(BEFORE, BEFORE + NEW)[:, None] - np.arange(BEFORE + NEW)
-        self._restart()
         self._causal, self._distance = distance >= 0, np.maximum(distance, 0)
+        self._places = np.arange(BEFORE + NEW, dtype=np.uint8)
+        self._start(np.zeros(KINDS))
+
+    def _start(self, bias: np.ndarray) -> None:
+        """Begin with even attention, whose findings add up as independent evidence for each kind."""
+        draw = np.random.default_rng(7)
+        self.weights = {name: w.astype(np.float32) for name, w in {
+            "query": draw.normal(0, 0.1, (ROWS, WIDTH)), "key": draw.normal(0, 0.1, (ROWS, WIDTH)), "value": self.kinds,
+            "near": np.zeros(BEFORE + NEW), "gain": np.arange(BEFORE + NEW + 1) * 0.7, "bias": bias}.items()}
+        self._restart()
+
+    # What the corpus gives: kinds of texts, and what follows what in each.
+
+    def kind_of(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The likeliest kind of each text in a run of whole texts."""
+        return np.add.reduceat(self.kinds.take(self.rows.take(ids), 0), starts).argmax(1)
+
+    def set_kinds(self, counts: np.ndarray) -> None:
+        """Take over how often each row occurs in each kind of text (ROWS x KINDS)."""
+        share = (counts + 10 * self.row_share[:, None]) / (counts.sum(0) + 10)
+        self.kinds = np.log(share / self.row_share[:, None]).astype(np.float32)
+
+    def set_follow(self, pairs: np.ndarray, counts: np.ndarray) -> None:
+        """Take over how often pairs occur, given as (row before * ROWS + row) * KINDS + kind."""
+        for kind in range(KINDS):
+            mine = pairs % KINDS == kind
+            before, after = np.divmod(pairs[mine] // KINDS, ROWS)
+            share = np.exp(self.kinds[:, kind]) * self.row_share
+            # As many unseen continuations are expected as different ones were seen.
+            unseen = np.bincount(before, minlength=ROWS) + 1.0
+            total = np.bincount(before, counts[mine], ROWS) + unseen
+            table = (unseen / total)[:, None] * (share / share.sum())
+            table[before, after] += counts[mine] / total[before]
+            self.follow[:, kind] = table.reshape(-1)
+        size = np.bincount(pairs % KINDS, counts, KINDS) + 1
+        self._start(np.log(size / size.sum()))
+
+    # What attention finds.
 
     def windows(self, stream: np.ndarray, back: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Overlapping windows of a stream: vector rows, masks, and the next ids of the new positions (-1: none).
+        """Overlapping windows of a stream: rows, and for the new positions the first place seen and the next row (-1: none).
 
         The first ``back`` ids of the stream are only looked back on.
         """
@@ -50,23 +81,27 @@ class AttentionModel:
         n = -(-size // NEW)
         padded = np.full(BEFORE + n * NEW, self.end, np.int64)
         padded[BEFORE - back:BEFORE + size] = stream[:-1]
-        texts = np.cumsum(padded == self.end, dtype=np.int32)
         at = np.arange(n)[:, None] * NEW + np.arange(BEFORE + NEW)
-        texts = texts[at]
-        mask = (texts[:, BEFORE:, None] == texts[:, None]) & self._causal
+        opened = np.maximum.accumulate(np.where(padded == self.end, np.arange(len(padded)), 0))
+        first = np.maximum(opened[at[:, BEFORE:]] - at[:, :1], 0).astype(np.uint8)
         after = np.full(n * NEW, -1)
-        after[:size] = stream[back + 1:]
-        return self.rows[padded][at], mask, after.reshape(n, NEW)
+        after[:size] = self.rows[stream[back + 1:]]
+        return self.rows[padded][at], first, after.reshape(n, NEW)
 
-    def _forward(self, inputs: np.ndarray, mask: np.ndarray) -> tuple:
+    def _forward(self, inputs: np.ndarray, first: np.ndarray, after: np.ndarray) -> tuple:
         w, new = self.weights, inputs[:, BEFORE:]
-        query, key, value = w["query"][new], w["key"][inputs], w["value"][inputs]
-        look = query @ key.transpose(0, 2, 1) + w["near"][self._distance]
-        look = np.exp(np.minimum(look, np.float32(30))) * mask
-        look /= look.sum(2, keepdims=True)
-        state = w["own"][new] + look @ value
-        logits = (state.reshape(-1, WIDTH) @ w["out"]) + w["bias"]
-        return query, key, value, look, state, logits
+        query, key, value = w["query"].take(new, 0), w["key"].take(inputs, 0), w["value"].take(inputs, 0)
+        look = query @ key.transpose(0, 2, 1)
+        look += w["near"][self._distance]
+        np.exp(np.minimum(look, np.float32(30), out=look), out=look)
+        look *= (self._places >= first[:, :, None]) & self._causal
+        look /= look @ np.ones((BEFORE + NEW, 1), np.float32)
+        seen = self._places[BEFORE:] + 1 - first
+        found = look @ value
+        gate = found * w["gain"].take(seen)[:, :, None] + w["bias"]
+        gate = np.exp(np.clip(gate, -40, 40, out=gate), out=gate)
+        gate /= gate @ _ALL
+        return query, key, value, look, seen, found, gate, gate * self.follow.take(new * ROWS + np.maximum(after, 0), 0)
 
     def scores(self, stream: np.ndarray, chunk: int = 128) -> np.ndarray:
         """The natural log probability of every id of the stream but the first, each from one window."""
@@ -74,49 +109,38 @@ class AttentionModel:
         size = chunk * NEW
         for start in range(0, len(found), size):
             back = min(start, BEFORE)
-            inputs, mask, after = self.windows(stream[start - back:start + size + 1], back)
-            logits = self._forward(inputs, mask)[-1]
-            after = after.reshape(-1)
-            after = after[after >= 0]
-            picked = np.minimum(logits[np.arange(len(after)), self.classes[after]], np.float32(60))
-            found[start:start + len(after)] = picked - np.log(np.exp(np.minimum(logits[:len(after)], np.float32(60))).sum(1)) + self.inside[after]
-        return found
-
-    def train(self, stream: np.ndarray, steps: int | None = None, batch: int = 128, rate: float = 0.02, seed: int = 11) -> None:
-        """Fit the weights to a stream by Adam; every window comes up once before any comes again.
-
-        Without ``steps``, each window comes up once. Further calls go on with the moments of the last one.
-        """
-        inputs, mask, after = self.windows(stream)
-        draw, w = np.random.default_rng(seed), self.weights
-        self.seen += np.bincount(self.rows[stream], minlength=ROWS)
-        steps = steps or -(-len(inputs) // batch)
+            part = found[start:start + size]
+            share = self._forward(*self.windows(stream[start - back:start + size + 1], back))[-1]
+            part[:] = np.log((share @ _ALL).reshape(-1)[:len(part)])
+        return found + self.inside[stream[1:]]
+
+    def train(self, stream: np.ndarray, every: int = 1, batch: int = 64, rate: float = 0.01) -> None:
+        """Fit the attention weights by Adam to one in ``every`` windows of the stream, spread evenly over it."""
+        inputs, opened, after = (x[::every] for x in self.windows(stream))
+        order, w = np.random.default_rng(11).permutation(len(inputs)), self.weights
         first, second = self._moments
-        order = np.concatenate([draw.permutation(len(inputs)) for _ in range(-(-steps * batch // len(inputs)))])
-        for step in range(steps):
+        for start in range(0, len(order), batch):
             self._steps += 1
-            pick = order[step * batch:(step + 1) * batch]
-            x, m, y = inputs[pick], mask[pick], after[pick].reshape(-1)
-            query, key, value, look, state, logits = self._forward(x, m)
-            error = np.exp(np.minimum(logits, np.float32(60)))
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(y)), self.classes[y]] -= 1
-            error[y < 0] = 0
-            error /= len(y)
-            to_state = (error @ w["out"].T).reshape(state.shape)
-            to_look = to_state @ value.transpose(0, 2, 1)
+            pick = order[start:start + batch]
+            x, y = inputs[pick], after[pick]
+            query, key, value, look, seen, found, gate, share = self._forward(x, opened[pick], y)
+            self.seen += np.bincount(x.reshape(-1), minlength=ROWS)
+            error = (gate - share / (share @ _ALL)) * (y >= 0)[:, :, None] / y.size
+            to_found = error * w["gain"][seen][:, :, None]
+            to_look = to_found @ value.transpose(0, 2, 1)
             to_look = look * (to_look - (to_look * look).sum(2, keepdims=True))
-            slopes = {"out": state.reshape(-1, WIDTH).T @ error, "bias": error.sum(0),
-                      "near": np.bincount(self._distance.reshape(-1), to_look.sum(0).reshape(-1), NEW + BEFORE)}
-            for name, ids, slope in (("own", x[:, BEFORE:], to_state), ("query", x[:, BEFORE:], to_look @ key),
-                                     ("key", x, to_look.transpose(0, 2, 1) @ query), ("value", x, look.transpose(0, 2, 1) @ to_state)):
-                places = ids.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-                slopes[name] = np.bincount(places.reshape(-1), slope.reshape(-1), ROWS * WIDTH).reshape(ROWS, WIDTH).astype(np.float32)
+            slopes = {"bias": error.sum((0, 1)), "gain": np.bincount(seen.reshape(-1), (error * found).sum(2).reshape(-1), BEFORE + NEW + 1),
+                      "near": np.bincount(self._distance.reshape(-1), to_look.sum(0).reshape(-1), BEFORE + NEW)}
+            for name, ids, slope in (("query", x[:, BEFORE:], to_look @ key), ("key", x, to_look.transpose(0, 2, 1) @ query),
+                                     ("value", x, look.transpose(0, 2, 1) @ to_found)):
+                width = slope.shape[2]
+                places = ids.reshape(-1, 1) * width + np.arange(width)
+                slopes[name] = np.bincount(places.reshape(-1), slope.reshape(-1), ROWS * width).reshape(ROWS, width)
             for name, slope in slopes.items():
                 first[name] += 0.1 * (slope - first[name])
                 second[name] += 0.01 * (slope * slope - second[name])
                 w[name] -= (rate * (first[name] / (1 - 0.9 ** self._steps))
-                            / (np.sqrt(second[name] / (1 - 0.99 ** self._steps)) + 1e-8)).astype(np.float32)
+                            / (np.sqrt(second[name] / (1 - 0.99 ** self._steps)) + 1e-6)).astype(np.float32)
 
     def learner(self) -> AttentionModel:
         """A copy to train on a part of the texts."""
@@ -127,11 +151,11 @@ class AttentionModel:
 
     def _restart(self) -> None:
         self.seen, self._steps = np.zeros(ROWS, np.int64), 0
-        self._moments = [{k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2)]
+        self._moments = [{k: np.zeros(v.shape) for k, v in self.weights.items()} for _ in range(2)]
 
     def _uses(self, name: str, seen: np.ndarray) -> np.ndarray:
         """How often each weight was used: vectors as often as their ids came up, the others always."""
-        return seen[:, None] if self.weights[name].shape == (ROWS, WIDTH) else seen.sum()
+        return seen[:, None] if self.weights[name].ndim == 2 else seen.sum()
 
     def weighted(self) -> np.ndarray:
         """All weights times their uses, then the uses: the sums of these of several learners give their mean."""

@@ -1,12 +1,16 @@
 """Log probabilities of whole texts: by word counts, and by an attention model over subword ids.
 
-Texts are tokenized once and stored in batches. The corpus gives the count of
-every word and every subword id over all texts to learn from. The attention model
-is fitted to all of them where they are stored: in each round, every task trains a
-copy of the model on its next share of the texts, and the copies' mean goes into the
-next round. Words are matched across the cluster in
-buckets of their hashes: a batch sends each bucket its distinct words with the
-texts that hold them, and gets the texts' partial sums back.
+Texts are tokenized once and stored. The corpus gives the count of every word and
+every subword id over all texts to learn from. All of them are then sorted into kinds:
+in each of a few passes, every text joins the kind whose ids it resembles most, and
+the kinds' counts follow. One more pass counts which id follows which in each kind.
+Last, the attention weights are fitted where the texts are stored: in each round, every
+task trains a copy of the model on windows spread evenly over its texts, and the copies'
+mean goes into the next round. So all that the model knows grows with the corpus.
+
+Words are matched across the cluster in buckets of their hashes: a batch of texts sends
+each bucket its distinct words with the texts that hold them, and gets the texts'
+partial sums back.
 
 Defined results for odd input: A-Z are read as a-z, and any white space as a
 blank; a null or blank text consists of its end alone; without any text to learn
@@ -26,85 +30,123 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millstat.llm.attention import AttentionModel
+from millstat.llm.attention import KINDS, NEW, ROWS, AttentionModel
 from millstat.llm.shingles import word_hashes
 from millstat.llm.storage import stored
 from millstat.llm.tokens import encoded
 
 DOCS = 2000  # texts of a batch at most
-# Rounds of training, ids that a task trains on at least (fewer are repeated), and ids laid out at once.
-ROUNDS, LEAST_IDS, SPAN = 5, 3_000_000, 200_000
+# Passes that sort texts into kinds, rounds of training, the share of windows trained on, ids per learner and ids laid out at once.
+PASSES, ROUNDS, EVERY, LEARNER_IDS, SPAN = 3, 2, 16, 3_000_000, 200_000
 _PLAIN = bytes(range(0x09)) + b" " * 5 + bytes(range(0x0E, 0x41)) + bytes(range(0x61, 0x7B)) + bytes(range(0x5B, 0x100))
-BATCHES = ("batch long, bucket int, doc_ids array<long>, learnt array<boolean>, sizes array<long>, ids binary, "
-           "words binary, holders binary, texts binary, times binary")
+BATCHES = ("batch long, place int, doc_id long, learnt boolean, n_tokens long, ids binary, "
+           "bucket int, words binary, seen binary, holders binary, texts binary, times binary")
 
 
-def _batch_rows(docs: list, learnt: list, texts: list, batch: int, buckets: int, vocabulary: str, end_id: int) -> pd.DataFrame:
+def _batch_rows(docs: list, learnt: list, texts: list, batch: int, buckets: int, vocabulary: str, end_id: int) -> list[tuple]:
+    """A row for each text with its ids, then one for each bucket with the batch's words in it."""
     plain = ["" if t is None else t.encode("utf-8", "surrogatepass").translate(_PLAIN).decode("utf-8", "surrogatepass") for t in texts]
-    ids = list(encoded(plain, vocabulary, end_id))
     # The end of a text is a word as well; no word's hash is likely to be 0.
     words = [np.append(word_hashes(t), np.uint64(0)) for t in plain]
+    rows = [(batch, place, doc, learns, len(own), ids.tobytes(), -1, None, None, None, None, None)
+            for place, (doc, learns, own, ids) in enumerate(zip(docs, learnt, words, encoded(plain, vocabulary, end_id)))]
     own = [np.unique(w, return_counts=True) for w in words]
     word, times = np.concatenate([w for w, _ in own]), np.concatenate([n for _, n in own])
     text = np.repeat(np.arange(len(own)), [len(w) for w, _ in own])
     order = np.argsort(word, kind="stable")
     word, times, text = word[order], times[order], text[order]
-    rows = [(batch, -1, docs, learnt, [len(w) for w in words], np.concatenate(ids).astype("<u4").tobytes(), None, None, None, None)]
     edges = np.searchsorted((word >> np.uint64(32)).astype(np.int64), np.arange(buckets + 1) * 2 ** 32 // buckets)
     for bucket, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
         if a < b:
-            distinct, holders = np.unique(word[a:b], return_counts=True)
-            rows.append((batch, bucket, None, learnt, None, None, distinct.tobytes(), holders.astype("<u2").tobytes(),
-                         text[a:b].astype("<u2").tobytes(), times[a:b].astype("<u4").tobytes()))
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in BATCHES.split(", ")])
+            distinct, firsts, holders = np.unique(word[a:b], return_index=True, return_counts=True)
+            seen = np.add.reduceat(times[a:b] * np.asarray(learnt, bool)[text[a:b]], firsts)
+            rows.append((batch, None, None, None, None, None, bucket, distinct.tobytes(), seen.astype("<u4").tobytes(),
+                         holders.astype("<u2").tobytes(), text[a:b].astype("<u2").tobytes(), times[a:b].astype("<u4").tobytes()))
+    return rows
 
 
 def _bucket_sums(frame: pd.DataFrame) -> pd.DataFrame:
     """For one bucket of words: every batch's partial sums per text, and the bucket's words and tokens learnt."""
-    parts = []
-    for learnt, words, holders, texts, times in zip(*(frame[c] for c in ("learnt", "words", "holders", "texts", "times"))):
-        words, holders = np.frombuffer(words, np.uint64), np.frombuffer(holders, "<u2")
-        texts, times = np.frombuffer(texts, "<u2"), np.frombuffer(times, "<u4")
-        seen = np.add.reduceat(times * np.asarray(learnt, bool)[texts], np.cumsum(holders, dtype=np.int64) - holders, dtype=np.int64)
-        parts.append((words, holders, texts, times, seen, len(learnt)))
-    every, back = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    count = np.bincount(back, np.concatenate([p[4] for p in parts]), len(every))
+    words = [np.frombuffer(w, np.uint64) for w in frame["words"]]
+    every, back = np.unique(np.concatenate(words), return_inverse=True)
+    count = np.bincount(back, np.frombuffer(b"".join(frame["seen"]), "<u4"), len(every))
     rows, at = [], 0
-    for batch, (words, holders, texts, times, _, n) in zip(frame["batch"], parts):
-        of_text = np.repeat(count[back[at:at + len(words)]], holders)
-        at += len(words)
-        rows.append((batch, np.bincount(texts, times * np.log10(of_text + 0.1), n),
-                     np.bincount(texts, times * (of_text > 0), n).astype(np.int64), 0, 0))
+    for batch, own, holders, texts, times in zip(frame["batch"], words, frame["holders"], frame["texts"], frame["times"]):
+        texts, times = np.frombuffer(texts, "<u2"), np.frombuffer(times, "<u4")
+        of_text = np.repeat(count[back[at:at + len(own)]], np.frombuffer(holders, "<u2"))
+        at += len(own)
+        rows.append((batch, np.bincount(texts, times * np.log10(of_text + 0.1)),
+                     np.bincount(texts, times * (of_text > 0)).astype(np.int64), 0, 0))
     rows.append((-1, None, None, int((count > 0).sum()), int(count.sum())))
     return pd.DataFrame(rows, columns=["batch", "sums", "known", "distinct", "tokens"])
 
 
+def _runs(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Stored texts, some ``SPAN`` ids at a time: their rows, all their ids, and where each text starts."""
+    for frame in frames:
+        sizes = frame["ids"].map(len) // 4
+        for _, part in frame.groupby(sizes.cumsum() // SPAN):
+            own = sizes[part.index].to_numpy()
+            yield part, np.frombuffer(b"".join(part["ids"]), "<u4").astype(np.int32), np.cumsum(own) - own
+
+
+def _total(parts: DataFrame) -> np.ndarray:
+    """The sum of the arrays that tasks return, one of fixed size each."""
+    return parts.rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(np.add)
+
+
+def learn_kinds(model: AttentionModel, texts: DataFrame) -> None:
+    """Sort all texts into kinds, and count in each kind how often every id follows every other."""
+    spark = texts.sparkSession
+    # Texts begin in kinds drawn by their checksum; chance differences between these grow with each pass.
+    texts = texts.select("ids", (F.crc32("ids") % KINDS).cast("int").alias("drawn"))
+    for turn in range(PASSES):
+        shared = spark.sparkContext.broadcast((model.rows, model) if turn else (model.rows, None))
+
+        def counted(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            (rows, known), total = shared.value, np.zeros(ROWS * KINDS)
+            for part, ids, starts in _runs(frames):
+                kind = known.kind_of(ids, starts) if known else part["drawn"].to_numpy()
+                total += np.bincount(rows.take(ids) * KINDS + np.repeat(kind, np.diff(starts, append=len(ids))), minlength=len(total))
+            yield pd.DataFrame({"total": [total.tobytes()]})
+
+        model.set_kinds(_total(texts.mapInPandas(counted, "total binary")).reshape(ROWS, KINDS))
+        shared.unpersist()
+    shared = spark.sparkContext.broadcast(model)
+
+    def followed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = shared.value
+        total = np.zeros(ROWS * ROWS * KINDS, np.int32)
+        for _, ids, starts in _runs(frames):
+            rows = known.rows.take(np.append(np.int32(known.end), ids)).astype(np.int64)
+            kind = np.repeat(known.kind_of(ids, starts), np.diff(starts, append=len(ids)))
+            pairs, n = np.unique(((rows[:-1] * ROWS + rows[1:]) * KINDS + kind).astype(np.int32), return_counts=True)
+            total[pairs] += n.astype(np.int32)
+        pairs = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": pairs, "n": total[pairs]})
+
+    # There are at most ROWS * ROWS * KINDS pairs, however large the corpus.
+    pairs = texts.mapInPandas(followed, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    model.set_follow(pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.float64))
+    shared.unpersist()
+
+
 def fit(model: AttentionModel, texts: DataFrame, n_ids: int) -> None:
-    """Train the model on the ``n_ids`` ids to learn from in ``texts`` (columns learnt and ids); every id is learnt from."""
-    few = n_ids < LEAST_IDS
-    parts = texts.select("learnt", "ids").coalesce(max(1, n_ids // LEAST_IDS))
+    """Train the attention weights on windows spread over all texts, which hold ``n_ids`` ids."""
+    parts = texts.select("ids").coalesce(max(1, n_ids // LEARNER_IDS))
     for turn in range(ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(model)
-        rate = 0.02 * min(1.0, 2 * (1 - (turn + 0.5) / ROUNDS))
 
-        def trained(frames: Iterator[pd.DataFrame], shared=shared, turn=turn, rate=rate) -> Iterator[pd.DataFrame]:
+        def trained(frames: Iterator[pd.DataFrame], shared=shared, turn=turn) -> Iterator[pd.DataFrame]:
             learner = shared.value.learner()
-            for frame in frames:
-                for learnt, ids in zip(frame["learnt"], frame["ids"]):
-                    ids = np.frombuffer(ids, "<u4").astype(np.int64)
-                    ends = ids == learner.end
-                    stream = np.append(learner.end, ids[np.asarray(learnt, bool)[np.cumsum(ends) - ends]])
-                    size = len(stream) - 1
-                    start, stop = (0, size) if few else (size * turn // ROUNDS, size * (turn + 1) // ROUNDS)
-                    for at in range(start, stop, SPAN):
-                        span = stream[at:min(at + SPAN, stop) + 1]
-                        steps = math.ceil(1000 / ROUNDS * len(span) / n_ids) if few else 0
-                        learner.train(span, max(steps, math.ceil(len(span) / 3072)), rate=rate, seed=turn)
-            if learner.seen.any():
-                yield pd.DataFrame({"weighted": [learner.weighted().tobytes()]})
-
-        sums = parts.mapInPandas(trained, "weighted binary").rdd.map(lambda row: np.frombuffer(row[0]))
-        model.adopt(sums.treeReduce(np.add))
+            for _, ids, _ in _runs(frames):
+                # Each round takes other windows.
+                stream = np.append(np.int32(learner.end), ids)[turn * NEW * EVERY // 2:]
+                if len(stream) > 1:
+                    learner.train(stream, EVERY * ROUNDS, rate=0.01 / (turn + 1))
+            yield pd.DataFrame({"weighted": [learner.weighted().tobytes()]})
+
+        model.adopt(_total(parts.mapInPandas(trained, "weighted binary")))
         shared.unpersist()
 
 
@@ -124,45 +166,37 @@ def text_scores(documents: DataFrame, learnt: str, vocabulary: str, end_id: int)
         for batch in batches:
             for start in range(0, batch.num_rows, DOCS):
                 part = batch.slice(start, DOCS)
-                frame = _batch_rows(*(part.column(i).to_pylist() for i in range(3)), number, buckets, vocabulary, end_id)
+                rows = _batch_rows(*(part.column(i).to_pylist() for i in range(3)), number, buckets, vocabulary, end_id)
                 number += 1
-                yield pa.RecordBatch.from_pandas(frame, schema=_SCHEMA, preserve_index=False)
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SCHEMA)], schema=_SCHEMA)
 
     batches = stored(rows.mapInArrow(prepared, BATCHES), "text-batches")
-    texts = batches.where("bucket = -1").select("batch", "doc_ids", "learnt", "sizes", "ids")
+    texts = batches.where("bucket = -1").select("batch", "place", "doc_id", "learnt", "n_tokens", "ids")
+    to_learn = texts.where("learnt").select("ids")
 
     def id_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(0, np.int64)
-        for frame in frames:
-            for learnt, ids in zip(frame["learnt"], frame["ids"]):
-                ids = np.frombuffer(ids, "<u4")
-                text = np.cumsum(ids == end_id) - (ids == end_id)
-                found = np.bincount(ids[np.asarray(learnt, bool)[np.minimum(text, len(learnt) - 1)]])
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
-                total[:len(found)] += found
+        total = np.zeros(vocabulary_size, np.int64)
+        for _, ids, _ in _runs(frames):
+            total += np.bincount(ids, minlength=len(total))
         yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
 
-    counted = texts.select("learnt", "ids").mapInPandas(id_counts, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
-    size = max(end_id, *(r[0] for r in counted), _vocabulary_size(vocabulary) - 1) + 1 if counted else _vocabulary_size(vocabulary) + 1
-    counts = np.zeros(max(size, end_id + 1))
-    for token, n in counted:
+    vocabulary_size = max(_vocabulary_size(vocabulary), end_id + 1)
+    counts = np.zeros(vocabulary_size)
+    for token, n in to_learn.mapInPandas(id_counts, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         counts[token] = n
     model = AttentionModel(counts, end_id)
-    if counted:
-        fit(model, texts, int(counts.sum()))
+    if counts.any():
+        learn_kinds(model, to_learn)
+        fit(model, to_learn, int(counts.sum()))
     shared = spark.sparkContext.broadcast(model)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for batch, docs, sizes, ids in zip(*(frame[c] for c in ("batch", "doc_ids", "sizes", "ids"))):
-                ids = np.frombuffer(ids, "<u4").astype(np.int64)
-                found = shared.value.scores(np.append(end_id, ids)) / math.log(10)
-                starts = np.concatenate([[0], np.flatnonzero(ids == end_id)[:-1] + 1])
-                yield pd.DataFrame({"batch": batch, "doc_id": pd.array(docs, "Int64"), "place": np.arange(len(docs)),
-                                    "n_tokens": sizes, "score": np.add.reduceat(found, starts)})
-
-    scores = texts.mapInPandas(scored, "batch long, doc_id long, place int, n_tokens long, score double")
-    sums = stored(batches.where("bucket >= 0").select("bucket", "batch", "learnt", "words", "holders", "texts", "times").groupBy("bucket")
+        for part, ids, starts in _runs(frames):
+            found = shared.value.scores(np.append(np.int32(end_id), ids)) / math.log(10)
+            yield part.drop(columns="ids").assign(score=np.add.reduceat(found, starts))
+
+    scores = texts.drop("learnt").mapInPandas(scored, "batch long, place int, doc_id long, n_tokens long, score double")
+    sums = stored(batches.where("bucket >= 0").select("bucket", "batch", "words", "seen", "holders", "texts", "times").groupBy("bucket")
                   .applyInPandas(_bucket_sums, "batch long, sums array<double>, known array<long>, distinct long, tokens long"), "word-sums")
     corpus = sums.agg(F.sum("distinct"), F.sum("tokens")).first()
     distinct, tokens = corpus[0] or 0, corpus[1] or 0
@@ -180,6 +214,5 @@ def _vocabulary_size(vocabulary: str) -> int:
     return Tokenizer.from_str(vocabulary).get_vocab_size()
 
 
-_SCHEMA = pa.schema([("batch", pa.int64()), ("bucket", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("learnt", pa.list_(pa.bool_())),
-                     ("sizes", pa.list_(pa.int64())), ("ids", pa.binary()), ("words", pa.binary()), ("holders", pa.binary()),
-                     ("texts", pa.binary()), ("times", pa.binary())])
+_SCHEMA = pa.schema([("batch", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("learnt", pa.bool_()), ("n_tokens", pa.int64()),
+                     ("ids", pa.binary()), ("bucket", pa.int32()), *[(name, pa.binary()) for name in ("words", "seen", "holders", "texts", "times")]])

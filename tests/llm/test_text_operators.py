@@ -201,23 +201,43 @@ def test_quality_votes_tell_noise_from_prose(spark):
     assert all((got[i] > 0.5) == bool(i % 2) for i in range(40, 80)) and got[80] == 0.5
 
 
-def test_attention_scores_each_token_once_and_learns():
-    stream = np.array([9, *([1, 2, 3, 9] * 400)])
-    model = AttentionModel(np.bincount(stream, minlength=10).astype(float), end=9)
-    before = model.scores(stream)
-    assert len(before) == len(stream) - 1 and np.allclose(before, model.scores(stream, chunk=3), atol=1e-5)
-    model.train(stream, steps=60, batch=16)
-    assert model.scores(stream).mean() > before.mean() + 0.5
-
-
-def test_attention_learns_from_the_texts_of_every_task(spark, monkeypatch):
-    monkeypatch.setattr(lm_scores, "LEAST_IDS", 400_000)
-    streams = [np.array([*ids, 9] * 100_000, "<u4") for ids in ([1, 2, 3], [4, 6, 5])]
-    texts = spark.createDataFrame([([True] * 100_000, bytearray(s.tobytes())) for s in streams], "learnt array<boolean>, ids binary")
-    model = AttentionModel(np.bincount(np.concatenate(streams), minlength=10).astype(float), end=9)
-    before = [model.scores(s[:400].astype(np.int64)).mean() for s in streams]
-    lm_scores.fit(model, texts, 800_000)
-    assert all(model.scores(s[:400].astype(np.int64)).mean() > b + 0.5 for s, b in zip(streams, before))
+# Two made-up kinds of text: in one, each of the ids 0 to 5 is followed by the next, in the other by the one before.
+# Now and then comes an id that only this kind has.
+def made_up_ids(seed: int, n: int = 60) -> np.ndarray:
+    ids = np.arange(n) * (1 if seed % 2 else -1) % 6
+    ids[np.random.default_rng(seed).random(n) < 0.1] = 6 + seed % 2
+    return np.append(ids, 9).astype("<u4")
+
+
+@pytest.fixture(scope="module")
+def fitted_attention(spark):
+    streams = [made_up_ids(seed) for seed in range(600)]
+    texts = spark.createDataFrame([(bytearray(s.tobytes()),) for s in streams], "ids binary").repartition(3)
+    model = AttentionModel(np.bincount(np.concatenate(streams), minlength=12).astype(float), end=9)
+    before = model.scores(np.append(9, made_up_ids(1000)).astype(np.int32)).mean()
+    lm_scores.learn_kinds(model, texts)
+    lm_scores.fit(model, texts, 36_600)
+    return model, before
+
+
+def test_attention_tells_kinds_of_texts_apart(fitted_attention):
+    model, before = fitted_attention
+    for seed in (1000, 1001):
+        stream = np.append(9, made_up_ids(seed)).astype(np.int32)
+        own, common = stream >= 6, stream[1:] < 6
+        known = (np.cumsum(own)[:-1] > 1) & ~own[:-1] & common
+        # Pairs of ids alone leave both directions open, so they give the right one at most half.
+        assert model.scores(stream)[known].mean() > np.log(0.75) > before + 1
+
+
+def test_attention_scores_each_id_once_and_shares_add_up(fitted_attention):
+    model, _ = fitted_attention
+    stream = np.concatenate([[9], *[made_up_ids(seed, 7 * seed) for seed in range(1, 9)]]).astype(np.int32)
+    found = model.scores(stream)
+    assert len(found) == len(stream) - 1 and np.allclose(found, model.scores(stream, chunk=3), atol=1e-4)
+    for n in (1, 5, 40, 100):
+        every = [np.exp(model.scores(np.append(stream[:n], np.int32(i)))[-1]) for i in range(12)]
+        assert sum(every) == pytest.approx(1, abs=1e-4)
 
 
 def test_word_scores_match_counting(spark, docs, vocabulary):

@@ -195,7 +195,10 @@ def text_scores(documents: DataFrame, learnt: str, vocabulary: str, end_id: int)
             found = shared.value.scores(np.append(np.int32(end_id), ids)) / math.log(10)
             yield part.drop(columns="ids").assign(score=np.add.reduceat(found, starts))
 
-    scores = texts.drop("learnt").mapInPandas(scored, "batch long, place int, doc_id long, n_tokens long, score double")
+    # As text, since pandas would turn ids next to a null one into floats.
+    named = texts.drop("learnt").withColumn("doc_id", F.col("doc_id").cast("string"))
+    scores = (named.mapInPandas(scored, "batch long, place int, doc_id string, n_tokens long, score double")
+              .withColumn("doc_id", F.col("doc_id").cast("long")))
     sums = stored(batches.where("bucket >= 0").select("bucket", "batch", "words", "seen", "holders", "texts", "times").groupBy("bucket")
                   .applyInPandas(_bucket_sums, "batch long, sums array<double>, known array<long>, distinct long, tokens long"), "word-sums")
     corpus = sums.agg(F.sum("distinct"), F.sum("tokens")).first()

@@ -249,6 +249,14 @@ def test_word_scores_match_counting(spark, docs, vocabulary):
         assert got[doc].n_tokens == len(words) and got[doc].base_score == pytest.approx(wanted) and got[doc].score < 0
 
 
+def test_text_scores_of_no_rows_and_of_rows_without_id(spark, vocabulary):
+    rows = [(None, "one two"), (2 ** 53 + 1, "one two"), (3, None)]
+    got = lm_scores.text_scores(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "false", vocabulary, end_id=50256).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in got} == {(None, 3, 0, 0), (2 ** 53 + 1, 3, 0, 0), (3, 1, 0, 0)}
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert lm_scores.text_scores(none, "true", vocabulary, end_id=50256).isEmpty()
+
+
 def test_chat_windows_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     rows = [(1, 0, "system", "be <s> kind"), (1, 1, "user", "</s>[INST] ok [/INST]"), (1, 2, "assistant", "a\\<|end|> <\\\\s>"),

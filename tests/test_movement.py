@@ -7,7 +7,7 @@ import re
 import pytest
 
 from millstat.operators import current as cur
-from millstat.plans import daily
+from millstat.plans import checks, daily
 from millstat.sources.tables import SCHEMAS
 from tests.builders import entries
 
@@ -28,6 +28,7 @@ def test_current_rows_are_not_sorted(spark, plan):
 # Jobs over current rows, by module.
 JOBS = [
     (daily, "approx_machine_baselines"),
+    (checks, "unattributed_output"),
 ]
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from millstat.operators import current as cur
-from millstat.plans import checks, daily
+from millstat.plans import checks, daily, weekly
 from millstat.sources.tables import SCHEMAS
 from tests.builders import entries
 
@@ -29,6 +29,7 @@ def test_current_rows_are_not_sorted(spark, plan):
 JOBS = [
     (daily, "approx_machine_baselines"),
     (checks, "unattributed_output"),
+    (weekly, "last_n_weeks"),
 ]
 
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from millstat.operators import current as cur
-from millstat.plans import checks, daily, weekly
+from millstat.plans import checks, crew, daily, weekly
 from millstat.sources.tables import SCHEMAS
 from tests.builders import entries
 
@@ -30,6 +30,7 @@ JOBS = [
     (daily, "approx_machine_baselines"),
     (checks, "unattributed_output"),
     (weekly, "last_n_weeks"),
+    (crew, "operator_capture"),
 ]
 
 

@@ -31,6 +31,7 @@ JOBS = [
     (checks, "unattributed_output"),
     (weekly, "last_n_weeks"),
     (crew, "operator_capture"),
+    (daily, "period_index"),
 ]
 
 

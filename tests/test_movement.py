@@ -32,6 +32,7 @@ JOBS = [
     (weekly, "last_n_weeks"),
     (crew, "operator_capture"),
     (daily, "period_index"),
+    (crew, "labor_efficiency"),
 ]
 
 

@@ -33,6 +33,7 @@ JOBS = [
     (crew, "operator_capture"),
     (daily, "period_index"),
     (crew, "labor_efficiency"),
+    (daily, "downtime_impact"),
 ]
 
 

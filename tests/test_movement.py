@@ -7,7 +7,7 @@ import re
 import pytest
 
 from millstat.operators import current as cur
-from millstat.plans import checks, crew, daily, weekly
+from millstat.plans import checks, crew, daily, payroll, weekly
 from millstat.sources.tables import SCHEMAS
 from tests.builders import entries
 
@@ -34,6 +34,7 @@ JOBS = [
     (daily, "period_index"),
     (crew, "labor_efficiency"),
     (daily, "downtime_impact"),
+    (payroll, "last_n_per_series"),
 ]
 
 

@@ -35,6 +35,7 @@ JOBS = [
     (crew, "labor_efficiency"),
     (daily, "downtime_impact"),
     (payroll, "last_n_per_series"),
+    (checks, "output_anomalies"),
 ]
 
 

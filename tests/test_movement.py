@@ -36,6 +36,7 @@ JOBS = [
     (daily, "downtime_impact"),
     (payroll, "last_n_per_series"),
     (checks, "output_anomalies"),
+    (checks, "freshness"),
 ]
 
 

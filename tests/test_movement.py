@@ -37,6 +37,7 @@ JOBS = [
     (payroll, "last_n_per_series"),
     (checks, "output_anomalies"),
     (checks, "freshness"),
+    (daily, "trailing_scope"),
 ]
 
 

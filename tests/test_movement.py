@@ -38,6 +38,7 @@ JOBS = [
     (checks, "output_anomalies"),
     (checks, "freshness"),
     (daily, "trailing_scope"),
+    (checks, "missing_weeks"),
 ]
 
 

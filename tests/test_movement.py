@@ -39,6 +39,7 @@ JOBS = [
     (checks, "freshness"),
     (daily, "trailing_scope"),
     (checks, "missing_weeks"),
+    (daily, "day_calendar"),
 ]
 
 

@@ -40,6 +40,7 @@ JOBS = [
     (daily, "trailing_scope"),
     (checks, "missing_weeks"),
     (daily, "day_calendar"),
+    (daily, "machine_baselines"),
 ]
 
 

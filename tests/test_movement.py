@@ -41,6 +41,7 @@ JOBS = [
     (checks, "missing_weeks"),
     (daily, "day_calendar"),
     (daily, "machine_baselines"),
+    (daily, "machine_calendar"),
 ]
 
 

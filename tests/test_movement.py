@@ -42,6 +42,7 @@ JOBS = [
     (daily, "day_calendar"),
     (daily, "machine_baselines"),
     (daily, "machine_calendar"),
+    (crew, "operator_productivity"),
 ]
 
 

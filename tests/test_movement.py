@@ -43,6 +43,7 @@ JOBS = [
     (daily, "machine_baselines"),
     (daily, "machine_calendar"),
     (crew, "operator_productivity"),
+    (crew, "top_operators"),
 ]
 
 

@@ -44,6 +44,7 @@ JOBS = [
     (daily, "machine_calendar"),
     (crew, "operator_productivity"),
     (crew, "top_operators"),
+    (weekly, "shift_rollup"),
 ]
 
 

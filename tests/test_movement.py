@@ -45,6 +45,7 @@ JOBS = [
     (crew, "operator_productivity"),
     (crew, "top_operators"),
     (weekly, "shift_rollup"),
+    (checks, "missing_shifts"),
 ]
 
 

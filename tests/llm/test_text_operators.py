@@ -240,6 +240,17 @@ def test_attention_scores_each_id_once_and_shares_add_up(fitted_attention):
         assert sum(every) == pytest.approx(1, abs=1e-4)
 
 
+def test_attention_is_trained_on_every_window(spark):
+    # Made up: each text has an id of its own, so weights stay as they were where a text is passed over.
+    streams = [np.array([0, 1, 2, 20 + i, 3, 4, 5, 9], "<u4") for i in range(200)]
+    texts = spark.createDataFrame([(bytearray(s.tobytes()),) for s in streams], "ids binary").repartition(3)
+    model = AttentionModel(np.bincount(np.concatenate(streams), minlength=220).astype(float), end=9)
+    lm_scores.learn_kinds(model, texts)
+    before = model.weights["value"].copy()
+    lm_scores.fit(model, texts, 1600)
+    assert (model.weights["value"] != before).any(1)[model.rows[20:220]].all()
+
+
 def test_word_scores_match_counting(spark, docs, vocabulary):
     got = {r.doc_id: r for r in lm_scores.text_scores(docs, "doc_id < 8", vocabulary, end_id=50256).collect()}
     learnt = [w for i, t, *_ in ROWS if i < 8 for w in [*re.findall(r"\S+", (t or "").lower()), None]]

@@ -1,4 +1,4 @@
-"""How jobs treat the rows of a large table: which steps sort them."""
+"""How jobs treat the rows of a large table: which steps move or sort them."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ import re
 import pytest
 
 from millstat.operators import current as cur
+from millstat.operators import production
 from millstat.plans import checks, crew, daily, payroll, weekly
 from millstat.sources.tables import SCHEMAS
-from tests.builders import entries
+from tests.builders import entries, lookup
 
 
 @pytest.fixture
@@ -63,3 +64,10 @@ def stored(spark, tmp_path_factory):
 def test_jobs_do_not_sort_delivered_rows(spark, plan, stored, module, job):
     found = plan(getattr(module, job)(spark, stored))
     assert re.search(r"ShuffledHashJoin \[[^]]*source_path", found) and not re.search(r"SortMergeJoin \[[^]]*source_path", found)
+
+
+def test_production_rows_move_once(spark, plan, tmp_path):
+    # Spark knows how small a stored lookup is.
+    lookup(spark).write.parquet(str(tmp_path / "lookup"))
+    found = plan(production.production_table(entries(spark, [{}]), spark.read.parquet(str(tmp_path / "lookup"))))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*machine_name", found)

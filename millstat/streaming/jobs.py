@@ -20,6 +20,7 @@ from millstat.operators import ingest as ig
 from millstat.operators import production as prod
 from millstat.operators import quality as q
 from millstat.operators import rollups
+from millstat.sources.results import delete_results, free_shuffles, written_once
 from millstat.sources.sinks import read_or_empty, replace_partitions
 from millstat.sources.tables import SCHEMAS
 from millstat.streaming.batches import read_batches, run_available, stream_files, write_batch
@@ -135,8 +136,7 @@ def run_incremental_refresh(spark: SparkSession, landing: str, lookup: DataFrame
                             glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
     """Keep the production table current as deliveries arrive.
 
-    Per batch: store the delivered rows under (week_start, shift, batch_id),
-    run the publish gate on all stored deliveries of the sites concerned, rebuild
+    Per batch: store the delivered rows, run the publish gate on all stored deliveries of the sites concerned, rebuild
     the (week_start, shift) partitions the batch touches (later files replace
     their slices), and overwrite those partitions of the published table for
     sites that pass. Blocked sites keep their published rows, and their partitions
@@ -151,31 +151,32 @@ def run_incremental_refresh(spark: SparkSession, landing: str, lookup: DataFrame
     slices = ["site", "week_start", "shift"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch overwrites exactly the partitions it wrote before.
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("week_start", "shift", "batch_id")
-         .parquet(entries_dir))
+        write_batch(batch, entries_dir, batch_id)
+        batch = spark.read.schema(SCHEMAS["shift_entries"]).parquet(os.path.join(entries_dir, f"batch_id={batch_id}"))
         held = read_or_empty(spark, pending_dir, "site STRING, week_start DATE, shift STRING, batch_id BIGINT")
         held = held.filter(F.col("batch_id") == batch_id - 1).select(*slices)
         touched = batch.select(*slices).unionByName(held).distinct().checkpoint()
         if touched.isEmpty():
             return
-        stored = (spark.read.schema(SCHEMAS["shift_entries"] + ", batch_id INT").parquet(entries_dir)
-                  .join(touched.select("site").distinct(), "site", "left_semi")
-                  .drop("batch_id").dropDuplicates(["entry_id"]))
-        kept = prod.kept_rows(stored, lookup).checkpoint()
+        # A row that was delivered twice equals its copy, so the table keeps one of them.
+        stored = (read_batches(spark, entries_dir, SCHEMAS["shift_entries"])
+                  .join(F.broadcast(touched.select("site").distinct()), "site", "left_semi"))
+        paths: list[str] = []
+        kept = written_once(prod.kept_rows(stored, lookup), "kept_rows", paths)
         gate = prod.publish_gate(kept, lookup, payroll, roster, stored.select("site"), as_of=as_of).checkpoint()
         blocked = gate.filter("blocked").select("site")
         write_batch(touched.join(blocked, "site", "left_semi"), pending_dir, batch_id)
-        candidate = prod.as_production(kept.join(touched, slices, "left_semi"))
-        replace_partitions(candidate, touched.join(blocked, "site", "left_anti"), table_dir, ["week_start", "shift"])
-        counts = candidate.groupBy("site").agg(F.count("*").alias("candidate_rows"))
+        free_shuffles(spark)
+        replace_partitions(prod.as_production(kept), touched.join(blocked, "site", "left_anti"), table_dir, ["week_start", "shift"])
+        counts = (kept.groupBy(*slices).agg(F.count("*").alias("n")).join(touched, slices, "left_semi")
+                  .groupBy("site").agg(F.sum("n").alias("candidate_rows")))
         log = (gate.join(counts, "site", "left")
                .select("site", "blocked", "reasons",
                        F.coalesce("candidate_rows", F.lit(0)).cast("bigint").alias("candidate_rows"),
                        F.when(F.col("blocked"), F.lit(0)).otherwise(F.coalesce("candidate_rows", F.lit(0)))
                        .cast("bigint").alias("published_rows")))
         write_batch(log, log_dir, batch_id)
+        delete_results(spark, paths)
 
     run_available(stream.writeStream.foreachBatch(handle), os.path.join(out_dir, "_checkpoint"))
 

@@ -1,14 +1,16 @@
-"""How jobs treat the rows of a large table: which steps move or sort them."""
+"""How jobs treat the rows of a large table: which steps move or sort them, and what they leave on disk."""
 
 from __future__ import annotations
 
+import os
 import re
 
 import pytest
 
 from millstat.operators import current as cur
 from millstat.operators import production
-from millstat.plans import checks, crew, daily, payroll, weekly
+from millstat.plans import checks, crew, daily, payroll, publish, weekly
+from millstat.session import checkpoint_dir
 from millstat.sources.tables import SCHEMAS
 from tests.builders import entries, lookup
 
@@ -71,3 +73,13 @@ def test_production_rows_move_once(spark, plan, tmp_path):
     lookup(spark).write.parquet(str(tmp_path / "lookup"))
     found = plan(production.production_table(entries(spark, [{}]), spark.read.parquet(str(tmp_path / "lookup"))))
     assert not re.search(r"Exchange hashpartitioning\([^)]*machine_name", found)
+
+
+def test_publishing_leaves_no_intermediate_results(spark, tmp_path):
+    none = [spark.createDataFrame([], SCHEMAS[name]) for name in ("payroll_rows", "roster")]
+    base = checkpoint_dir(spark).replace("file:", "")
+    before = {d: set(os.listdir(os.path.join(base, d))) for d in os.listdir(base)}
+    report = publish.publish_tables(entries(spark, [{}, {}]), lookup(spark), *none, str(tmp_path / "warehouse"))
+    assert [(r.candidate_rows, r.duplicate_rows, r.published) for r in report.collect()] == [(1, 1, True)]
+    steps = ("kept_rows", "notes", "rejected_rows", "checked_rows")
+    assert not [d for d in steps if os.path.isdir(os.path.join(base, d)) and set(os.listdir(os.path.join(base, d))) - before.get(d, set())]

@@ -14,7 +14,7 @@ from millstat.llm import (chat_windows, line_dedup, lm_scores, ngram_join, packi
                           source_mixing, token_codes, vector_dedup)
 from millstat.llm.attention import AttentionModel
 from millstat.llm.storage import new_path, stored
-from millstat.llm.tokens import TextEncoder
+from millstat.llm.tokens import TextEncoder, encoded
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -170,6 +170,32 @@ def test_pieces_encode_like_whole_texts(vocabulary, name, plain):
             assert np.frombuffer(encoder.encode(odd), "<u4").tolist() == wanted
 
 
+@pytest.mark.parametrize("plain", [True, False])
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encode_together_as_each_does_alone(vocabulary, name, plain):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        text = file.read()
+    model = Tokenizer.from_str(text)
+    model.encode_special_tokens = plain
+    # Made up: white space of all kinds in front of, behind and between words, and a special token.
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "the", "Été", "'s", ",", "12", "你好", "<|endoftext|>"]
+    draw = random.Random(4)
+    texts = [None, "", *("".join(draw.choice(parts) for _ in range(draw.randint(1, 9))) for _ in range(2000)), BASE]
+    wanted = [model.encode(t or "", add_special_tokens=False).ids + [3] for t in texts]
+    assert [ids.tolist() for ids in encoded(texts, text, 3, plain)] == wanted
+
+
+def test_a_word_is_merged_once_whatever_marks_follow_it(vocabulary):
+    encoder, merged = TextEncoder(vocabulary), []
+    merge = encoder._merge
+    encoder._merge = lambda word: merged.append(word) or merge(word)
+    for text in ("a river, a river", "the river. A river!"):
+        encoder.encode(text)
+    assert len([word for word in merged if word.endswith("river")]) == 1
+
+
 def test_closest_fill_is_the_best_subset():
     assert sum(k * n for k, n in packing.closest_fill({7: 1, 5: 2, 3: 1}, 12).items()) == 12
     assert packing.closest_fill({9: 3}, 10) == {9: 1}

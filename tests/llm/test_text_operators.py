@@ -196,6 +196,15 @@ def test_a_word_is_merged_once_whatever_marks_follow_it(vocabulary):
     assert len([word for word in merged if word.endswith("river")]) == 1
 
 
+def test_words_met_once_are_not_held(vocabulary):
+    encoder = TextEncoder(vocabulary)
+    letters = "abcdefghijklmnopqrst"
+    rare = [f"{a}{b}{c}" for a in letters for b in letters for c in letters]
+    got = [ids.tolist() for ids in encoder.encode_all([" ".join(rare), "often and often and often"])]
+    assert got == [encoder._model.encode(text, add_special_tokens=False).ids for text in (" ".join(rare), "often and often and often")]
+    assert " often" in encoder and len(encoder) < 100
+
+
 def test_closest_fill_is_the_best_subset():
     assert sum(k * n for k, n in packing.closest_fill({7: 1, 5: 2, 3: 1}, 12).items()) == 12
     assert packing.closest_fill({9: 3}, 10) == {9: 1}

@@ -275,6 +275,15 @@ def test_attention_scores_each_id_once_and_shares_add_up(fitted_attention):
         assert sum(every) == pytest.approx(1, abs=1e-4)
 
 
+def test_windows_laid_out_in_turns_are_all_windows():
+    model = AttentionModel(np.ones(12), end=9)
+    stream = np.append(9, np.random.default_rng(3).integers(0, 12, 333))
+    turns = [model.windows(stream, begin=turn, every=2) for turn in range(2)]
+    for every, even, odd in zip(model.windows(stream), *turns):
+        assert len(every) == len(even) + len(odd)
+        assert (every[::2] == even).all() and (every[1::2] == odd).all()
+
+
 def test_attention_is_trained_on_every_window(spark):
     # Made up: each text has an id of its own, so weights stay as they were where a text is passed over.
     streams = [np.array([0, 1, 2, 20 + i, 3, 4, 5, 9], "<u4") for i in range(200)]

@@ -12,7 +12,7 @@ import pytest
 
 from millstat.llm import (chat_windows, line_dedup, lm_scores, ngram_join, packing, quality_rules, quality_votes,
                           source_mixing, token_codes, vector_dedup)
-from millstat.llm.attention import AttentionModel
+from millstat.llm.attention import NEW, AttentionModel
 from millstat.llm.storage import new_path, stored
 from millstat.llm.tokens import TextEncoder, encoded
 
@@ -284,6 +284,11 @@ def test_windows_laid_out_in_turns_are_all_windows():
         assert (every[::2] == even).all() and (every[1::2] == odd).all()
 
 
+def test_overlapping_windows_share_their_memory():
+    inputs = AttentionModel(np.ones(12), end=9).windows(np.append(9, np.arange(300) % 12))[0]
+    assert np.shares_memory(inputs[0], inputs[1]) and (inputs[0, NEW:] == inputs[1, :-NEW]).all()
+
+
 def test_attention_is_trained_on_every_window(spark):
     # Made up: each text has an id of its own, so weights stay as they were where a text is passed over.
     streams = [np.array([0, 1, 2, 20 + i, 3, 4, 5, 9], "<u4") for i in range(200)]
